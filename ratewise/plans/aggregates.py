@@ -25,23 +25,23 @@ def user_rating_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewing user: n reviews and Σ(stars - profile average)² / (n - 1).
 
     Centred on the profile average_stars, not on the mean of the reviews;
-    NULL for a single review.  Reduced to (n, Σs, Σs²) per user before the
-    profile lookup, so the hot reviewer never forms a large join group.  A
-    user absent from reviewers fails the job.
+    NULL for a single review.  Reviews are first reduced to one row per
+    (user, star value) with its count, so the profile lookup sees at most a
+    handful of rows per user (the hot reviewer included), and the squares
+    are still taken on each star value exactly, without cancellation.  A user
+    absent from reviewers fails the job.
     """
     reviews = distinct_reviews(spark, data_dir, ["user_id", "stars"])
-    sums = reviews.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("stars").alias("s1"),
-        F.sum(F.col("stars") * F.col("stars")).alias("s2"))
+    per_value = reviews.groupBy("user_id", "stars").agg(F.count(F.lit(1)).alias("c"))
     profiles = load(spark, data_dir, "reviewers", ["user_id", "average_stars"])
-    joined = lookup_join(sums, profiles, "user_id", None,
+    joined = lookup_join(per_value, profiles, "user_id", None,
                          missing_message="review by a user missing from reviewers")
-    a = F.col("average_stars")
-    squares = F.col("s2") - F.lit(2.0) * a * F.col("s1") + F.col("n") * a * a
-    return joined.select(
+    dev = F.col("stars") - F.col("average_stars")
+    sums = joined.groupBy("user_id").agg(F.sum("c").cast("bigint").alias("n"),
+                                         F.sum(F.col("c") * dev * dev).alias("ss"))
+    return sums.select(
         "user_id", "n",
-        F.try_divide(F.greatest(squares, F.lit(0.0)), F.col("n") - 1).cast("double").alias("variance"))
+        F.try_divide(F.col("ss"), F.col("n") - 1).cast("double").alias("variance"))
 
 
 def business_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
