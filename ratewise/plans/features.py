@@ -191,16 +191,21 @@ class ScaledDimensions:
 
 
 def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = True,
-                      business_only: bool = False) -> ScaledDimensions:
+                      business_only: bool = False,
+                      fitted: dict[str, Ranges] | None = None) -> ScaledDimensions:
     """Build, fit and scale both dimensions.
 
     With ``materialize`` each raw dimension is checkpointed once into the
     shared work folder, so the statistics pass and the later joins read the
-    same files instead of re-aggregating the activity tables.
+    same files instead of re-aggregating the activity tables.  ``fitted``
+    (keys business, user, tips) reuses saved statistics instead of fitting.
     """
     def keep(df):
         return checkpointed(df) if materialize else df
 
+    def fit(name, df, columns):
+        return fitted[name] if fitted else fit_ranges(df, columns)
+
     if business_only:
         biz = keep(dims.businesses(spark, data_dir))
         b_ranges = fit_ranges(biz, ["stars", "review_count", "hours_count"])
@@ -211,16 +216,16 @@ def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = Tr
         return ScaledDimensions(business, b_ranges.rows, b_ranges, None, 0, None, None, None)
 
     biz = keep(dims.business_dimension(spark, data_dir))
-    b_ranges = fit_ranges(biz, dims.BUSINESS_FEATURES)
+    b_ranges = fit("business", biz, dims.BUSINESS_FEATURES)
     business = biz.select(
         "business_id",
         *[scaled(src, b_ranges).alias(out) for out, src in BUSINESS_SCALED.items()],
         scaled("hours_count", b_ranges).alias("f11"))
 
     profiles = keep(dims.reviewers(spark, data_dir))
-    u_ranges = fit_ranges(profiles, dims.USER_FEATURES)
+    u_ranges = fit("user", profiles, dims.USER_FEATURES)
     tips = keep(dims.user_tip_counts(spark, data_dir))
-    t_ranges = fit_ranges(tips, ["tip_count"])
+    t_ranges = fit("tips", tips, ["tip_count"])
     review_users = tips.select("user_id", scaled("tip_count", t_ranges).alias("f9"))
     users = profiles.select(
         "user_id", *[scaled(src, u_ranges).alias(out) for out, src in USER_SCALED.items()]
@@ -232,15 +237,24 @@ def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = Tr
 # ----------------------------------------------------------------- pair rows
 
 def attach_pair_features(pairs: DataFrame, sd: ScaledDimensions,
-                         extra: list[str] | None = None) -> DataFrame:
-    """Pair lines with f1..f10 (and ``extra`` business columns); fails on a miss."""
+                         extra: list[str] | None = None, streaming: bool = False) -> DataFrame:
+    """Pair lines with f1..f10 (and ``extra`` business columns); fails on a miss.
+
+    On a stream the hot-key split (which counts the facts first) is not
+    available: small dimensions are broadcast, larger ones shuffle-joined.
+    """
     extra = extra or []
-    joined = lookup_join(pairs, sd.users, "user_id", sd.user_rows, missing_message="unknown user")
+    user_rows, business_rows = sd.user_rows, sd.business_rows
+    if streaming:
+        from ratewise.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
+        user_rows = user_rows if user_rows <= DEFAULT_BROADCAST_MAX_ROWS else None
+        business_rows = business_rows if business_rows <= DEFAULT_BROADCAST_MAX_ROWS else None
+    joined = lookup_join(pairs, sd.users, "user_id", user_rows, missing_message="unknown user")
     joined = joined.withColumn(
         "f9", fail_if(F.col("f9").isNull(),
                       F.concat(F.lit("user without a review: "), F.col("user_id")), F.col("f9")))
     business = sd.business.select("business_id", *BUSINESS_SCALED, *extra)
-    joined = lookup_join(joined, business, "business_id", sd.business_rows,
+    joined = lookup_join(joined, business, "business_id", business_rows,
                          missing_message="unknown business")
     return joined
 
