@@ -1,0 +1,35 @@
+"""Misra-Gries frequent-items summary over Arrow batches (pure pandas/pyarrow).
+
+A summary keeps at most ``k`` counters.  Adding a batch's exact counts and
+then subtracting the (k+1)-th largest counter from all of them (dropping
+those that reach zero) is the mergeable-summaries merge of Agarwal et al.
+(PODS 2012): every kept estimate undercounts by at most N / (k + 1), N being
+the number of items summarised.  Summaries of different tasks can therefore
+simply be added, with the error bounds adding up to T / (k + 1) overall.
+"""
+
+from __future__ import annotations
+
+
+def summarize_partition(batches, column: str, k: int):
+    """Yield this task's summary rows (item, count) and one (None, total) row."""
+    import pandas as pd
+    import pyarrow as pa
+
+    summary = pd.Series(dtype="int64")
+    total = 0
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        items = batch.column(column).to_pandas()
+        total += len(items)
+        counts = items.value_counts(dropna=True)
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > k:
+            cut = summary.nlargest(k + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    words = list(summary.index) + [None]
+    counts = list(summary.values.astype("int64")) + [total]
+    yield pa.RecordBatch.from_arrays([pa.array(words, type=pa.string()),
+                                      pa.array(counts, type=pa.int64())],
+                                     names=["word", "n"])
