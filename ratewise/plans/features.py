@@ -318,3 +318,15 @@ def extended_pair_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = attach_pair_features(pair_lines(spark, data_dir), sd, extra=["f11", "f12"])
     rows = lookup_join(rows, variance, "user_id", v_ranges.rows)
     return rows.select("user_id", "business_id", "split", *PAIR_FEATURES, "f11", "f12", "f13")
+
+
+def business_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business: the scaled business features f2, f3, f4, f8, f10."""
+    sd = scaled_dimensions(spark, data_dir, materialize=False)
+    return sd.business.select("business_id", *BUSINESS_SCALED)
+
+
+def user_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: f1, f5, f6, f7 and f9 (NULL for a reviewer without a review)."""
+    sd = scaled_dimensions(spark, data_dir, materialize=False)
+    return sd.users.select("user_id", "f1", "f5", "f6", "f7", "f9")

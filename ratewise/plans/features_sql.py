@@ -157,3 +157,9 @@ SELECT pl.user_id, pl.business_id, pl.split, us.f1, bs.f2, bs.f3, bs.f4, us.f5,
        bs.f8, ts.f9, bs.f10, bs.f11, ps.f12, vs.f13
 FROM pl JOIN us USING (user_id) JOIN ts USING (user_id) JOIN bs USING (business_id)
      JOIN ps USING (business_id) LEFT JOIN vs USING (user_id)"""
+
+BUSINESS_SCALED_FEATURES = f"""WITH {BUSINESS_DIM}, {BUSINESS_SCALED}
+SELECT business_id, f2, f3, f4, f8, f10 FROM bs"""
+
+USER_SCALED_FEATURES = f"""WITH {USER_DIM}, {USER_SCALED}
+SELECT us.user_id, us.f1, us.f5, us.f6, us.f7, ts.f9 FROM us LEFT JOIN ts USING (user_id)"""

@@ -185,3 +185,23 @@ def fit_ten_feature_model(spark: SparkSession, data_dir: str, model_path: str) -
     spark.createDataFrame([(stats,)], "stats string").coalesce(1).write.mode("overwrite") \
          .parquet(f"{model_path}/scaling")
     return model
+
+
+def score_pairs_with_saved_model(spark: SparkSession, data_dir: str, model_path: str
+                                 ) -> DataFrame:
+    """Score every pair line with a saved network and its saved scaling statistics.
+
+    Nothing is refitted: the feature tables are rebuilt from the data with
+    the stored minimum and maximum of each feature, and the stored weights
+    score the rows.
+    """
+    import json
+
+    from ratewise.operators.scaling import Ranges
+    model = MLPModel.load(spark, f"{model_path}/network")
+    stats = json.loads(spark.read.parquet(f"{model_path}/scaling").first()["stats"])
+    sd = scaled_dimensions(spark, data_dir,
+                           fitted={k: Ranges.from_dict(v) for k, v in stats.items()})
+    rows = attach_pair_features(pair_lines(spark, data_dir), sd)
+    scored = model.transform(rows.select("user_id", "business_id", "split", *PAIR_FEATURES))
+    return scored.select("user_id", "business_id", "split", "prediction")

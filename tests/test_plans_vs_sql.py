@@ -31,6 +31,8 @@ CASES = [
     (features.business_pair_feature_rows, fsql.BUSINESS_PAIR_FEATURE_ROWS),
     (features.pair_feature_rows_cold_start, fsql.PAIR_FEATURE_ROWS_COLD_START),
     (features.extended_pair_feature_rows, fsql.EXTENDED_PAIR_FEATURE_ROWS),
+    (features.business_scaled_features, fsql.BUSINESS_SCALED_FEATURES),
+    (features.user_scaled_features, fsql.USER_SCALED_FEATURES),
     (ingest.load_businesses, tsql.LOAD_BUSINESSES),
     (ingest.load_reviewers, tsql.LOAD_REVIEWERS),
     (ingest.load_reviews, tsql.LOAD_REVIEWS),
