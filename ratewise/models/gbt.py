@@ -7,6 +7,7 @@ Spark ML; features are assembled into a vector only at the model boundary.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -22,7 +23,13 @@ def fit_gbt(train: DataFrame, features: list[str], label: str = "stars",
     assembler = VectorAssembler(inputCols=features, outputCol="__features")
     gbt = GBTRegressor(featuresCol="__features", labelCol=label, predictionCol="prediction",
                        seed=seed, **params)
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    # Every boosting iteration re-reads the training rows: keep them cached
+    # (spilling to disk) for the duration of the fit only.
+    cached = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[assembler, gbt]).fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def predict_gbt(model: PipelineModel, df: DataFrame) -> DataFrame:

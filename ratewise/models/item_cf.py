@@ -38,7 +38,8 @@ def co_ratings(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Data
     """(user_id, item_a, item_b, x, y) for every user and item pair a < b they both rated."""
     left = ratings.select("user_id", F.col("item").alias("item_a"), F.col("r").alias("x"))
     right = ratings.select("user_id", F.col("item").alias("item_b"), F.col("r").alias("y"))
-    pairs = blocked_pairs_join(left, right, "user_id", "item_a", "item_b", block_rows)
+    pairs = blocked_pairs_join(left, right, "user_id", "item_a", "item_b", block_rows,
+                               same_rows=True)
     return pairs.where(F.col("item_a") < F.col("item_b"))
 
 
@@ -60,10 +61,14 @@ def similarities(ratings: DataFrame, min_overlap: int = DEFAULT_MIN_OVERLAP,
 
 
 def both_directions(sims: DataFrame) -> DataFrame:
-    """(item, neighbour, sim) with each unordered pair listed from both ends."""
-    return (sims.select(F.col("item_a").alias("item"), F.col("item_b").alias("neighbour"), "sim")
-                .unionByName(sims.select(F.col("item_b").alias("item"),
-                                         F.col("item_a").alias("neighbour"), "sim")))
+    """(item, neighbour, sim) with each unordered pair listed from both ends.
+
+    One pass over ``sims``: each row yields its two orientations.
+    """
+    ends = F.array(
+        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("neighbour"), "sim"),
+        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("neighbour"), "sim"))
+    return sims.select(F.explode(ends).alias("e")).select("e.item", "e.neighbour", "e.sim")
 
 
 def neighbour_order():

@@ -42,15 +42,18 @@ def _with_blocks(df: DataFrame, key: str, hot: DataFrame | None, name: str) -> D
 
 
 def blocked_pairs_join(left: DataFrame, right: DataFrame, key: str, left_block_on: str,
-                       right_block_on: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                       right_block_on: str, block_rows: int = DEFAULT_BLOCK_ROWS,
+                       same_rows: bool = False) -> DataFrame:
     """Inner equi-join on ``key`` whose hot keys are split into block pairs.
 
     ``left_block_on``/``right_block_on`` name the columns hashed into blocks
     (the item of each side).  The result has the columns of both inputs;
     right-side columns other than ``key`` must not collide with the left's.
+    ``same_rows`` says both sides hold the same rows per key (a self-join),
+    so the per-key sizes are counted once.
     """
     hot_l = _hot_blocks(left, key, block_rows)
-    hot_r = _hot_blocks(right, key, block_rows)
+    hot_r = hot_l if same_rows else _hot_blocks(right, key, block_rows)
     if hot_l is None and hot_r is None:
         return left.join(right, key, "inner")
     l = _with_blocks(_with_blocks(left, key, hot_l, "__bl"), key, hot_r, "__br")

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from ratewise.models import item_cf
 from ratewise.models.evaluation import rmse
+from ratewise.session import checkpointed
 from ratewise.sources.text import pair_lines
 
 
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """r(u, i): training lines averaged per (user, business)."""
-    return item_cf.average_ratings(pair_lines(spark, data_dir, split="train"))
+    """r(u, i): training lines averaged per (user, business).
+
+    Checkpointed: the similarity self-join reads it on both sides, and the
+    heavy-rater count, the neighbour candidates and the fallback means read
+    it again.
+    """
+    return checkpointed(item_cf.average_ratings(pair_lines(spark, data_dir, split="train")))
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

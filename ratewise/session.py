@@ -68,12 +68,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, eager: bool = True):
-    """Reliable checkpoint of ``df`` into the shared work folder.
+def checkpointed(df, purpose: str = "table"):
+    """Write ``df`` once as Parquet into the shared work folder and read it back.
 
-    Used where a plan is read more than once or where its lineage is long:
-    the checkpoint is recomputed from files, not from lineage, if an
-    executor is lost.
+    Used where a plan is read more than once or where its lineage is long.
+    This cuts the lineage like a reliable checkpoint (lost executors re-read
+    files instead of recomputing), costs a single job (an eager
+    ``Dataset.checkpoint`` computes its plan twice unless cached), and the
+    read-back is columnar with real size statistics for join planning.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

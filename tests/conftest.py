@@ -21,6 +21,20 @@ def sf_dir(sf: str = "0.01") -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+def duck_over(folder: str):
+    duckdb = pytest.importorskip("duckdb")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def spark():
     from ratewise.session import build_session
@@ -34,12 +48,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def duck():
-    duckdb = pytest.importorskip("duckdb")
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir()}/{t}.parquet')")
-    return con
+    return duck_over(sf_dir())
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over(odd_dir())
 
 
 def normalize(value):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from conftest import assert_same_rows, odd_dir, sf_dir
 from ratewise.plans import aggregates, baselines, features, ingest, quality
 from ratewise.plans import features_sql as fsql
 from ratewise.plans import tables_sql as tsql
@@ -57,3 +57,8 @@ CASES = [
 @pytest.mark.parametrize("plan, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_sql(spark, duck, plan, sql):
     assert_same_rows(plan(spark, sf_dir()), duck, sql)
+
+
+@pytest.mark.parametrize("plan, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_plan_matches_sql_on_odd_rows(spark, duck_odd, plan, sql):
+    assert_same_rows(plan(spark, odd_dir()), duck_odd, sql)
