@@ -9,7 +9,7 @@ Its physical strategy depends on measured sizes:
 * otherwise the facts are shuffled, but keys that are hot among the facts
   (one business may hold a tenth or a third of all pairs) are split off
   first: their few dimension rows are broadcast to the hot facts, which are
-  therefore never funnelled into a single reduce task.  The hot-key list is
+  therefore never funnelled into a single reduce task.  The hot-key table is
   bounded by ``fact_rows / hot_key_min_rows``.
 """
 
@@ -22,25 +22,35 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 DEFAULT_HOT_KEY_MIN_ROWS = 1_000_000
 
 
-def hot_keys(facts: DataFrame, key: str, min_rows: int) -> list:
-    """Keys holding at least ``min_rows`` fact rows (a bounded list)."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
-    return [r[0] for r in counts.where(F.col("count") >= min_rows).select(key).collect()]
+def hot_key_table(facts: DataFrame, key: str, min_rows: int) -> tuple[DataFrame, int]:
+    """Keys holding at least ``min_rows`` fact rows, and how many there are.
+
+    There can be at most ``fact_rows / min_rows`` of them, so the table is
+    small enough to broadcast; it stays a DataFrame (never a driver list).
+    """
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") >= min_rows).select(key)
+    return hot, hot.count()
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                     hot_key_min_rows: int = DEFAULT_HOT_KEY_MIN_ROWS) -> DataFrame:
     """Equi-join on ``key`` whose hot fact keys are joined by broadcast.
 
-    The dimension must hold at most one row per key.  Rows of hot keys and
-    the rest are disjoint, so the union is exactly the plain join.
+    The dimension must hold at most one row per key.  Facts of hot keys meet
+    the (few) dimension rows of those keys in a broadcast join; all other
+    facts take a shuffle join with the rest of the dimension.  The two parts
+    are disjoint, so their union is exactly the plain join.
     """
-    hot = hot_keys(facts, key, hot_key_min_rows)
-    if not hot:
+    hot, n_hot = hot_key_table(facts, key, hot_key_min_rows)
+    if n_hot == 0:
         return facts.join(dim, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = facts.where(~is_hot).join(dim.where(~is_hot), key, how)
+    marks = F.broadcast(hot.withColumn("__hot", F.lit(True)))
+    marked = facts.join(marks, key, "left")
+    hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
+    cold_dim = dim.join(F.broadcast(hot), key, "left_anti")
+    hot_part = marked.where(F.col("__hot")).drop("__hot").join(F.broadcast(hot_dim), key, how)
+    cold_part = marked.where(F.col("__hot").isNull()).drop("__hot").join(cold_dim, key, how)
     return hot_part.unionByName(cold_part)
 
 

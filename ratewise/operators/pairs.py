@@ -15,29 +15,32 @@ the limit keep a single block and are not copied.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2_000
 
 
-def _hot_blocks(df: DataFrame, key: str, block_rows: int) -> DataFrame | None:
-    """(key, blocks) for keys over ``block_rows`` rows; a bounded, broadcastable table."""
+# A block table longer than this is joined by shuffle instead of broadcast.
+BROADCAST_MAX_KEYS = 1_000_000
+
+
+def _hot_blocks(df: DataFrame, key: str, block_rows: int) -> tuple[DataFrame, int]:
+    """(key, __blocks) for keys over ``block_rows`` rows, and how many such keys."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = counts.where(F.col("__rows") > block_rows).collect()
-    if not hot:
-        return None
-    rows = [(r[key], int(math.ceil(r["__rows"] / block_rows))) for r in hot]
-    key_type = df.schema[key].dataType.simpleString()
-    return df.sparkSession.createDataFrame(rows, f"`{key}` {key_type}, __blocks int")
+    hot = (counts.where(F.col("__rows") > block_rows)
+                 .select(key, F.ceil(F.col("__rows") / F.lit(block_rows)).cast("int")
+                         .alias("__blocks")))
+    return hot, hot.count()
 
 
-def _with_blocks(df: DataFrame, key: str, hot: DataFrame | None, name: str) -> DataFrame:
-    if hot is None:
+def _with_blocks(df: DataFrame, key: str, hot: DataFrame, n_hot: int, name: str) -> DataFrame:
+    if n_hot == 0:
         return df.withColumn(name, F.lit(1))
-    return (df.join(F.broadcast(hot.withColumnRenamed("__blocks", name)), key, "left")
+    table = hot.withColumnRenamed("__blocks", name)
+    if n_hot <= BROADCAST_MAX_KEYS:
+        table = F.broadcast(table)
+    return (df.join(table, key, "left")
               .withColumn(name, F.coalesce(F.col(name), F.lit(1))))
 
 
@@ -52,12 +55,12 @@ def blocked_pairs_join(left: DataFrame, right: DataFrame, key: str, left_block_o
     ``same_rows`` says both sides hold the same rows per key (a self-join),
     so the per-key sizes are counted once.
     """
-    hot_l = _hot_blocks(left, key, block_rows)
-    hot_r = hot_l if same_rows else _hot_blocks(right, key, block_rows)
-    if hot_l is None and hot_r is None:
+    hot_l, n_l = _hot_blocks(left, key, block_rows)
+    hot_r, n_r = (hot_l, n_l) if same_rows else _hot_blocks(right, key, block_rows)
+    if n_l == 0 and n_r == 0:
         return left.join(right, key, "inner")
-    l = _with_blocks(_with_blocks(left, key, hot_l, "__bl"), key, hot_r, "__br")
-    r = _with_blocks(_with_blocks(right, key, hot_l, "__bl"), key, hot_r, "__br")
+    l = _with_blocks(_with_blocks(left, key, hot_l, n_l, "__bl"), key, hot_r, n_r, "__br")
+    r = _with_blocks(_with_blocks(right, key, hot_l, n_l, "__bl"), key, hot_r, n_r, "__br")
     l = (l.withColumn("__a", F.pmod(F.xxhash64(left_block_on), F.col("__bl")).cast("int"))
           .withColumn("__b", F.explode(F.sequence(F.lit(0), F.col("__br") - 1))))
     r = (r.withColumn("__b", F.pmod(F.xxhash64(right_block_on), F.col("__br")).cast("int"))

@@ -77,9 +77,10 @@ def pair_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     biz = load(spark, data_dir, "businesses", ["business_id"])
     reviewed = load(spark, data_dir, "reviews", ["user_id"], dedupe=False).distinct()
     lines = pair_lines(spark, data_dir)
-    lines = lookup_join(lines, users, "user_id", None, found_column="__profiled")
-    lines = lookup_join(lines, reviewed, "user_id", None, found_column="__reviewed")
-    lines = lookup_join(lines, biz, "business_id", None, found_column="__listed")
+    # Counted key tables: broadcast when small, hot-key split join otherwise.
+    lines = lookup_join(lines, users, "user_id", users.count(), found_column="__profiled")
+    lines = lookup_join(lines, reviewed, "user_id", reviewed.count(), found_column="__reviewed")
+    lines = lookup_join(lines, biz, "business_id", biz.count(), found_column="__listed")
     reasons = F.array_compact(F.array(
         F.when(F.col("__profiled").isNull(), F.lit("unknown_user")),
         F.when(F.col("__listed").isNull(), F.lit("unknown_business")),
