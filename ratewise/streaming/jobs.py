@@ -53,8 +53,11 @@ def business_review_stats_stream(reviews: DataFrame) -> DataFrame:
 
 def daily_review_counts_stream(reviews: DataFrame) -> DataFrame:
     """Per UTC calendar day of the review date: distinct reviews and mean stars."""
+    # The UTC day from epoch microseconds, whatever the session time zone.
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_micros("date") / F.lit(86_400_000_000)).cast("int"))
     return (distinct_review_stream(reviews)
-            .groupBy(F.to_date("date").alias("day"))
+            .groupBy(utc_day.alias("day"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")))
 
 

@@ -60,3 +60,28 @@ def test_word_count_stream_equals_batch(spark):
     run = StreamRun(f"{source}-cp", f"{source}-table")
     streamed = jobs.run_job(spark, "review_word_count", f"{source}/*", run, max_files_per_trigger=1)
     assert rows_of_spark(streamed) == rows_of_spark(review_word_count(spark, sf_dir("0.001")))
+
+
+def test_pair_scoring_stream_scores_each_line_once(spark):
+    """Validation lines arrive in two deliveries, with a header line in each."""
+    import os
+    from ratewise.plans.predict import fit_ten_feature_model
+    from ratewise.session import new_run_dir
+    from ratewise.streaming.common import read_stream, run_to_end, all_rows
+    data = sf_dir("0.001")
+    model_path = new_run_dir(spark, "test-model")
+    fit_ten_feature_model(spark, data, model_path)
+    pairs = read_table(spark, data, "rating_pairs")
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    header = spark.createDataFrame([("user_id", "business_id", "stars", "val")], pairs.schema)
+    halves = pairs.randomSplit([1.0, 1.0], seed=3)
+    run = StreamRun(f"{source}-cp", f"{source}-table")
+    for i, half in enumerate(halves):
+        half.unionByName(header).write.parquet(os.path.join(source, f"d{i}"))
+        stream = read_stream(spark, f"{source}/*", "rating_pairs")
+        run_to_end(jobs.pair_scoring_stream(spark, data, stream, model_path), run, "append")
+    scored = all_rows(spark, run.table, jobs.PAIR_SCORES)
+    val = pairs.where("split = 'val' AND user_id <> 'user_id'")
+    assert scored.count() == val.count()
+    assert sorted((r.user_id, r.business_id) for r in scored.collect()) == \
+        sorted((r.user_id, r.business_id) for r in val.collect())
