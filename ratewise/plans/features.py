@@ -286,13 +286,16 @@ def pair_feature_rows_cold_start(spark: SparkSession, data_dir: str) -> DataFram
     takes the mean of its scaled values over its domain, and ``cold`` marks
     every line with at least one imputed feature.  No line fails.
     """
-    sd = scaled_dimensions(spark, data_dir)
+    rows = cold_start_rows(pair_lines(spark, data_dir), scaled_dimensions(spark, data_dir))
+    return rows.select("user_id", "business_id", "split", *PAIR_FEATURES, "cold")
+
+
+def cold_start_rows(lines: DataFrame, sd: ScaledDimensions) -> DataFrame:
+    """``lines`` plus f1..f10, imputing domain means for unknown entities, and ``cold``."""
     means = _domain_means(sd.business, list(BUSINESS_SCALED))
     means.update(_domain_means(sd.users.drop("f9"), list(USER_SCALED)))
     means.update(_domain_means(sd.review_users, ["f9"]))
-
-    rows = lookup_join(pair_lines(spark, data_dir), sd.users, "user_id", sd.user_rows,
-                       found_column="__user_known")
+    rows = lookup_join(lines, sd.users, "user_id", sd.user_rows, found_column="__user_known")
     rows = lookup_join(rows, sd.business.select("business_id", *BUSINESS_SCALED),
                        "business_id", sd.business_rows, found_column="__biz_known")
     cold = F.lit(False)
@@ -300,7 +303,7 @@ def pair_feature_rows_cold_start(spark: SparkSession, data_dir: str) -> DataFram
     for f in PAIR_FEATURES:
         cold = cold | F.col(f).isNull()
         out.append(F.coalesce(F.col(f), F.lit(means[f])).alias(f))
-    return rows.select("user_id", "business_id", "split", *out, cold.alias("cold"))
+    return rows.select(*lines.columns, *out, cold.alias("cold"))
 
 
 def extended_pair_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,23 @@ def predict_ratings_business_features(spark: SparkSession, data_dir: str) -> Dat
     return _output(mlp_scores(two_feature_rows(spark, data_dir), epochs=2))
 
 
+def predict_ratings_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main network for every validation line, unknown users or businesses included.
+
+    The network trains on the training lines whose user and business are
+    known (exactly the main job's training set); validation lines with an
+    unknown side get that side's mean scaled features and are flagged
+    ``cold`` instead of failing the job.
+    """
+    from ratewise.plans.features import cold_start_rows
+    rows = checkpointed(cold_start_rows(pair_lines(spark, data_dir), scaled_dimensions(spark, data_dir)))
+    train = rows.where((F.col("split") == "train") & ~F.col("cold"))
+    val = rows.where(F.col("split") == "val")
+    model = MLPRegressor(list(PAIR_FEATURES), "stars", seed=SEED).fit(train)
+    return model.transform(val).select("user_id", "business_id",
+                                       F.col("prediction").cast("double"), "cold")
+
+
 def predict_ratings_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression trees on the ten scaled features."""
     return _output(gbt_scores(ten_feature_rows(spark, data_dir)))

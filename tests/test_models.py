@@ -83,3 +83,13 @@ def test_gbt_learns_planted_signal(spark):
     mean = train.agg(F.avg("label")).first()[0]
     base = rmse(test.select(F.col("label").alias("stars"), F.lit(mean).alias("prediction"))).first()["rmse"]
     assert rmse(scored).first()["rmse"] < 0.5 * base
+
+
+def test_cold_start_predictions_equal_main_job_on_known_pairs(spark):
+    from conftest import sf_dir
+    from ratewise.plans.predict import predict_ratings_cold_start, predict_ratings_ten_features
+    main = sorted((r.user_id, r.business_id, round(r.prediction, 9))
+                  for r in predict_ratings_ten_features(spark, sf_dir()).collect())
+    cold = predict_ratings_cold_start(spark, sf_dir()).collect()
+    assert not any(r.cold for r in cold)
+    assert sorted((r.user_id, r.business_id, round(r.prediction, 9)) for r in cold) == main
