@@ -52,3 +52,53 @@ def test_cli_prediction_file_header_first_and_rerun_replaces(spark, duck):
     assert text[0] == PREDICTION_HEADER
     assert len(text) == 1 + len(val)
     assert all(len(line.split(",")) == 3 and " " not in line for line in text[1:])
+
+
+def _lines(folder):
+    parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+    return "".join(open(p).read() for p in parts).splitlines()
+
+
+def test_training_matrix_lines_stay_aligned(spark):
+    from ratewise.plans.predict import export_training_matrix, write_training_matrix
+    matrix = export_training_matrix(spark, sf_dir("0.001"))
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    write_training_matrix(matrix, f"{folder}/x", f"{folder}/y")
+    xs, ys = _lines(f"{folder}/x"), _lines(f"{folder}/y")
+    rows = matrix.collect()
+    assert len(xs) == len(ys) == len(rows)
+    written = sorted((tuple(float(v) for v in x.split(",")), float(y)) for x, y in zip(xs, ys))
+    expected = sorted((tuple(r.features), r.label) for r in rows)
+    assert written == expected
+    assert all(len(x.split(",")) == 10 for x in xs)
+
+
+def test_ingest_writes_deduplicated_table_and_rerun_replaces(spark):
+    from ratewise.plans.ingest import ingest
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    for _ in range(2):
+        out = ingest(spark, sf_dir("0.001"), "businesses", f"{folder}/businesses")
+    assert out.count() == out.select("business_id").distinct().count()
+    raw = spark.read.parquet(f"{sf_dir('0.001')}/businesses.parquet")
+    assert out.count() == raw.select("business_id").distinct().count()
+
+
+def test_json_lines_source_fails_on_missing_required_field(spark):
+    from ratewise.plans.ingest import clean_table
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    # Made-up records: the second lacks its review_count.
+    _write(os.path.join(folder, "businesses.json"), [
+        '{"business_id": "b1", "stars": 4.0, "review_count": 3}',
+        '{"business_id": "b2", "stars": 3.5}'])
+    with pytest.raises(Exception, match="required field review_count is NULL"):
+        clean_table(spark, folder, "businesses", fmt="json").collect()
+
+
+def test_json_lines_source_fails_on_malformed_record(spark):
+    from ratewise.plans.ingest import clean_table
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    # Made-up records: the second line is not valid JSON.
+    _write(os.path.join(folder, "businesses.json"), [
+        '{"business_id": "b1", "stars": 4.0, "review_count": 3}', '{"business_id": "b2", '])
+    with pytest.raises(Exception):
+        clean_table(spark, folder, "businesses", fmt="json").collect()
