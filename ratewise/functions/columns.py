@@ -64,8 +64,24 @@ def min_max(c: Column | str, lo: float, hi: float) -> Column:
 def format_double(c: Column | str) -> Column:
     """Shortest decimal text that reads back to the same double ('4.0', '3.5').
 
-    Spark's double-to-text cast gives the shortest round-tripping digits,
-    with at least one digit after the point, and switches to scientific
-    notation only outside [0.001, 10^7), a range ratings never leave.
+    Spark's double-to-text cast already picks the shortest round-tripping
+    digits; outside [0.001, 10^7) it writes them in scientific notation,
+    which is rewritten here as a plain decimal ('8.9E-4' -> '0.00089',
+    '1.0E7' -> '10000000.0').  NaN and infinities keep Spark's spelling.
     """
-    return col_or_name(c).cast("double").cast("string")
+    text = col_or_name(c).cast("double").cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "^-", ""), "\\.", "")
+    significant = F.regexp_replace(digits, "0+$", "")
+    significant = F.when(significant == "", F.lit("0")).otherwise(significant)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), significant)
+    whole = exponent + 1
+    large = F.concat(sign, F.when(
+        F.length(significant) <= whole,
+        F.concat(significant, F.repeat(F.lit("0"), whole - F.length(significant)), F.lit(".0")),
+    ).otherwise(F.concat(F.substring(significant, F.lit(1), whole), F.lit("."),
+                         F.substring(significant, whole + 1, F.lit(400)))))
+    plain = F.when(exponent < 0, small).otherwise(large)
+    return F.when(text.contains("E"), plain).otherwise(text)

@@ -102,3 +102,17 @@ def test_json_lines_source_fails_on_malformed_record(spark):
         '{"business_id": "b1", "stars": 4.0, "review_count": 3}', '{"business_id": "b2", '])
     with pytest.raises(Exception):
         clean_table(spark, folder, "businesses", fmt="json").collect()
+
+
+def test_number_format_is_shortest_plain_decimal(spark):
+    import random
+    from ratewise.functions.columns import format_double
+    rng = random.Random(5)
+    values = [rng.uniform(0.5, 5.5) for _ in range(3000)]
+    values += [rng.uniform(-1, 7) * 10 ** rng.randint(-3, 8) for _ in range(3000)]
+    values += [4.0, 3.5, 1e7, 1e-4, -2.5e-4, 0.001, 9999999.0, 123456789.125]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", format_double("x").alias("s")).collect():
+        if "e" not in repr(r.x):
+            assert r.s == repr(r.x)
+        assert float(r.s) == r.x
