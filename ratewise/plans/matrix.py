@@ -85,3 +85,36 @@ def aligned(spark: SparkSession, data_dir: str, sets=("train", "test")) -> DataF
 def align_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature line paired with the label line at the same position of its set."""
     return aligned(spark, data_dir).select("set", "position", "features", "label")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file (or folder of files) with their 0-based position.
+
+    Positions follow file order: files by path, then splits by their start
+    offset, then lines in the order a split yields them.  Numbering is done
+    with range-partitioned offsets, not a single-task window.
+    """
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__seq"))
+    indexed = sequential_index(lines, order_by=["__file", "__block", "__seq"], index_col="position")
+    return indexed.select("position", "value")
+
+
+def read_matrix_files(spark: SparkSession, features_path: str, labels_path: str,
+                      width: int = WIDTH) -> DataFrame:
+    """position, features, label from a feature text file and its label text file.
+
+    Line k of one file goes with line k of the other; different line counts
+    fail the job.
+    """
+    xs = numbered_lines(spark, features_path)
+    ys = numbered_lines(spark, labels_path)
+    nx, ny = xs.count(), ys.count()
+    if nx != ny:
+        raise ValueError(f"{nx} feature lines but {ny} label lines")
+    return (xs.select("position", parse_feature_line(F.col("value"), width).alias("features"))
+              .join(ys.select("position", parse_label_line(F.col("value")).alias("label")),
+                    "position", "inner"))

@@ -85,3 +85,40 @@ def test_short_feature_line_fails(spark):
     df = spark.createDataFrame([("'0.1,0.2'",)], "value string")
     with pytest.raises(Exception, match="fewer than 10"):
         df.select(matrix.parse_feature_line(F.col("value"))).collect()
+
+
+def test_matrix_text_files_keep_line_order_across_splits(spark):
+    import os
+    import tempfile
+    from ratewise.plans.matrix import read_matrix_files
+    folder = tempfile.mkdtemp(prefix="run-matrix-", dir="/tmp")
+    n = 3000
+    with open(os.path.join(folder, "x.txt"), "w") as fx, open(os.path.join(folder, "y.txt"), "w") as fy:
+        for k in range(n):
+            quote = "'" if k % 3 == 0 else ""
+            extra = ",0.5" if k % 7 == 0 else ""
+            fx.write(quote + ",".join(f"{(k + j) % 10 / 10:.1f}" for j in range(10)) + extra + quote + "\n")
+            fy.write(f"{k}\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_matrix_files(spark, f"{folder}/x.txt", f"{folder}/y.txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == n
+    for r in rows:
+        assert r.label == float(r.position)
+        assert r.features[0] == (r.position % 10) / 10
+
+
+def test_matrix_files_of_different_length_fail(spark):
+    import os
+    import tempfile
+    from ratewise.plans.matrix import read_matrix_files
+    folder = tempfile.mkdtemp(prefix="run-matrix-", dir="/tmp")
+    with open(os.path.join(folder, "x.txt"), "w") as f:
+        f.write(",".join(["0.1"] * 10) + "\n")
+    with open(os.path.join(folder, "y.txt"), "w") as f:
+        f.write("1\n2\n")
+    with pytest.raises(ValueError, match="1 feature lines but 2 label lines"):
+        read_matrix_files(spark, f"{folder}/x.txt", f"{folder}/y.txt")
