@@ -3,6 +3,7 @@
     python -m ratewise.cli predict --input DIR [--validation CSV] --output OUT [--method M]
     python -m ratewise.cli ingest --input DIR --table NAME --output OUT
     python -m ratewise.cli compare --input DIR
+    python -m ratewise.cli export-matrix --input DIR --features OUT_X --labels OUT_Y
 """
 
 from __future__ import annotations
@@ -54,6 +55,10 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--format", default="parquet", choices=("parquet", "json"))
     c = sub.add_parser("compare", help="validation RMSE of every method")
     c.add_argument("--input", required=True)
+    x = sub.add_parser("export-matrix", help="write scaled training features and labels as text")
+    x.add_argument("--input", required=True)
+    x.add_argument("--features", required=True)
+    x.add_argument("--labels", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -67,6 +72,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "compare":
         from ratewise.plans.predict import compare_rating_models
         compare_rating_models(spark, args.input).show(truncate=False)
+    elif args.command == "export-matrix":
+        from ratewise.plans.predict import export_training_matrix, write_training_matrix
+        write_training_matrix(export_training_matrix(spark, args.input), args.features, args.labels)
 
 
 if __name__ == "__main__":

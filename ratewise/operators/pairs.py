@@ -3,7 +3,7 @@
 Pairing the rows that share a key (the items one user rated, or one user's
 validation pairs with their ratings) costs ``left_rows x right_rows`` per
 key.  A plain equi-join puts all of it into the one task that owns the key,
-and AQE cannot see the blow-up because it judges skew by input size.
+and AQE cannot see the blow-up because it measures skew by input size.
 
 ``blocked_pairs_join`` cuts every key with more than ``block_rows`` rows on a
 side into hash blocks: left rows of block ``a`` meet right rows of block

@@ -1,4 +1,4 @@
-"""Reference points for the models, and the rendered prediction file."""
+"""Baselines the models must beat, and the rendered prediction file."""
 
 from __future__ import annotations
 

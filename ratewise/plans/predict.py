@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.columns import format_double
 from ratewise.models.evaluation import compare_models, rmse
 from ratewise.models.gbt import array_features, fit_gbt, predict_gbt
 from ratewise.models.mlp import MLPModel, MLPRegressor
@@ -163,11 +164,10 @@ def write_training_matrix(matrix: DataFrame, features_path: str, labels_path: st
                                 order_by=["__key"], index_col="__line")
     numbered = checkpointed(numbered)
     (numbered.repartitionByRange("__line").sortWithinPartitions("__line")
-             .select(F.array_join(F.transform("features", lambda x: x.cast("string")), ",")
-                      .alias("value"))
+             .select(F.array_join(F.transform("features", format_double), ",").alias("value"))
              .write.mode("overwrite").text(features_path))
     (numbered.repartitionByRange("__line").sortWithinPartitions("__line")
-             .select(F.col("label").cast("string").alias("value"))
+             .select(format_double("label").alias("value"))
              .write.mode("overwrite").text(labels_path))
 
 
