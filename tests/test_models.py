@@ -93,3 +93,14 @@ def test_cold_start_predictions_equal_main_job_on_known_pairs(spark):
     cold = predict_ratings_cold_start(spark, sf_dir()).collect()
     assert not any(r.cold for r in cold)
     assert sorted((r.user_id, r.business_id, round(r.prediction, 9)) for r in cold) == main
+
+
+def test_mlp_with_sync_rounds_learns_planted_signal(spark):
+    train, test = planted(spark, rows=20_000, seed=9)
+    model = MLPRegressor(FEATURES, "label", epochs=1, seed=5, rows_per_shard=4_000,
+                         sync_rows=1_000).fit(train)
+    assert max(h["round"] for h in model.history) > 1
+    got = model.transform(test).select(F.col("label").alias("stars"), "prediction")
+    mean = train.agg(F.avg("label")).first()[0]
+    base = rmse(test.select(F.col("label").alias("stars"), F.lit(mean).alias("prediction"))).first()["rmse"]
+    assert rmse(got).first()["rmse"] < 0.5 * base
