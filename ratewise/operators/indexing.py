@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from ratewise.session import checkpointed
 
 DEFAULT_ROWS_PER_RANGE = 1_000_000
+# Up to this many (range, group) counts are turned into offsets on the driver;
+# beyond it (numbering within very many groups) a window over the counts
+# table, partitioned by group, computes them in Spark.
+MAX_DRIVER_OFFSETS = 100_000
 _RANGE = "__range"
 
 
@@ -39,20 +43,28 @@ def sequential_index(df: DataFrame, order_by: list[str], index_col: str = "idx",
         df.repartitionByRange(n_ranges, *[F.col(c).asc() for c in groups + order_by])
           .withColumn(_RANGE, F.spark_partition_id()))
 
-    counts = ranged.groupBy(_RANGE, *groups).count().collect()
-    running: dict[tuple, int] = {}
-    offsets = []
-    for row in sorted(counts, key=lambda r: r[_RANGE]):
-        group = tuple(row[g] for g in groups)
-        start = running.get(group, 0)
-        offsets.append((row[_RANGE], *group, start))
-        running[group] = start + row["count"]
-    schema = ", ".join([f"{_RANGE} int"] + [f"`{g}` {ranged.schema[g].dataType.simpleString()}"
-                                           for g in groups] + ["__offset bigint"])
-    offset_df = spark.createDataFrame(offsets, schema)
+    pieces = ranged.groupBy(_RANGE, *groups).count()
+    n_pieces = pieces.count()
+    if groups and n_pieces > MAX_DRIVER_OFFSETS:
+        before = (Window.partitionBy(*groups).orderBy(_RANGE)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        offset_df = pieces.select(_RANGE, *groups, F.coalesce(F.sum("count").over(before),
+                                                               F.lit(0)).alias("__offset"))
+        numbered = ranged.join(offset_df, [_RANGE, *groups], "inner")
+    else:
+        running: dict[tuple, int] = {}
+        offsets = []
+        for row in sorted(pieces.collect(), key=lambda r: r[_RANGE]):
+            group = tuple(row[g] for g in groups)
+            start = running.get(group, 0)
+            offsets.append((row[_RANGE], *group, start))
+            running[group] = start + row["count"]
+        schema = ", ".join([f"{_RANGE} int"] + [
+            f"`{g}` {ranged.schema[g].dataType.simpleString()}" for g in groups] + ["__offset bigint"])
+        offset_df = spark.createDataFrame(offsets, schema)
+        numbered = ranged.join(F.broadcast(offset_df), [_RANGE, *groups], "inner")
 
     window = Window.partitionBy(_RANGE, *groups).orderBy(*[F.col(c).asc() for c in order_by])
-    numbered = ranged.join(F.broadcast(offset_df), [_RANGE, *groups], "inner")
     return (numbered
             .withColumn(index_col, (F.row_number().over(window) - 1 + F.col("__offset")).cast("bigint"))
             .drop(_RANGE, "__offset"))

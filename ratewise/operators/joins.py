@@ -45,6 +45,10 @@ def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left
     hot, n_hot = hot_key_table(facts, key, hot_key_min_rows)
     if n_hot == 0:
         return facts.join(dim, key, how)
+    if n_hot > DEFAULT_BROADCAST_MAX_ROWS:
+        # Too many hot keys to ship everywhere; leave the split to AQE's
+        # skew-join handling of the shuffle join.
+        return facts.join(dim, key, how)
     marks = F.broadcast(hot.withColumn("__hot", F.lit(True)))
     marked = facts.join(marks, key, "left")
     hot_dim = dim.join(F.broadcast(hot), key, "left_semi")

@@ -52,3 +52,13 @@ def test_top_k_keeps_first_k_with_ties_broken(spark):
     out = top_k_per_group(df, ["g"], [F.col("s").desc(), F.col("item").asc()], 2)
     assert sorted((r.g, r.item, r["rank"]) for r in out.collect()) == [
         ("a", "x", 1), ("a", "y", 2), ("b", "x", 1)]
+
+
+def test_sequential_index_offsets_computed_in_spark_for_many_groups(spark, monkeypatch):
+    from ratewise.operators import indexing
+    monkeypatch.setattr(indexing, "MAX_DRIVER_OFFSETS", 2)
+    df = spark.range(0, 600).select((F.col("id") * 7 % 600).alias("k"), (F.col("id") % 4).alias("g"))
+    out = sequential_index(df, order_by=["k"], partition_by=["g"], index_col="idx", rows_per_range=50)
+    for g in range(4):
+        rows = sorted((r.k, r.idx) for r in out.where(F.col("g") == g).collect())
+        assert [i for _, i in rows] == list(range(len(rows)))
