@@ -58,6 +58,33 @@ def fit_ranges(df: DataFrame, columns: list[str]) -> Ranges:
     return Ranges(bounds, int(row["__rows"]), non_null)
 
 
+def materialize_with_ranges(df: DataFrame, columns: list[str], purpose: str = "dimension"
+                            ) -> tuple[DataFrame, Ranges]:
+    """Write ``df`` once into the shared work folder and fit its ranges in the same job.
+
+    The statistics are observed metrics of the write (``Dataset.observe``),
+    so the dimension is computed and scanned once for both.  Minimum and
+    maximum are unaffected by re-run tasks; the row count only guides the
+    choice of join strategy.
+    """
+    from pyspark.sql import Observation
+
+    from ratewise.session import new_run_dir
+    spark = df.sparkSession
+    observation = Observation(f"ranges-{purpose}")
+    metrics = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(columns):
+        metrics += [F.min(F.col(c).cast("double")).alias(f"__lo{i}"),
+                    F.max(F.col(c).cast("double")).alias(f"__hi{i}"),
+                    F.count(F.col(c)).alias(f"__nn{i}")]
+    path = new_run_dir(spark, purpose)
+    df.observe(observation, *metrics).write.parquet(path)
+    row = observation.get
+    bounds = {c: (row[f"__lo{i}"], row[f"__hi{i}"]) for i, c in enumerate(columns)}
+    non_null = {c: int(row[f"__nn{i}"]) for i, c in enumerate(columns)}
+    return spark.read.parquet(path), Ranges(bounds, int(row["__rows"]), non_null)
+
+
 def scaled(column: str, ranges: Ranges, source: str | None = None):
     """The scaled value of feature ``column`` (read from ``source`` if given)."""
     lo, hi = ranges.bounds[column]

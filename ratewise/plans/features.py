@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.indexing import sequential_index
 from ratewise.operators.joins import fail_if, lookup_join
-from ratewise.operators.scaling import Ranges, fit_ranges, scaled
+from ratewise.operators.joins import attach_counts
+from ratewise.operators.scaling import Ranges, fit_ranges, materialize_with_ranges, scaled
 from ratewise.plans import dimensions as dims
 from ratewise.session import checkpointed
 from ratewise.sources.text import pair_lines
@@ -88,7 +89,6 @@ def business_hours_count_feature(spark: SparkSession, data_dir: str) -> DataFram
 
 def business_photo_count_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: photo rows (0 if none), scaled over all businesses."""
-    from ratewise.operators.joins import attach_counts
     df = attach_counts(dims.businesses(spark, data_dir).select("business_id"),
                        dims.photo_counts(spark, data_dir), "business_id", "photo_count")
     return _feature_table(df, "business_id", F.col("photo_count"))
@@ -96,7 +96,6 @@ def business_photo_count_feature(spark: SparkSession, data_dir: str) -> DataFram
 
 def business_tip_count_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: tip rows about it (0 if none), scaled over all businesses."""
-    from ratewise.operators.joins import attach_counts
     df = attach_counts(dims.businesses(spark, data_dir).select("business_id"),
                        dims.business_tip_counts(spark, data_dir), "business_id", "tip_count")
     return _feature_table(df, "business_id", F.col("tip_count"))
@@ -104,7 +103,6 @@ def business_tip_count_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_checkin_slots_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: keys of its check-in time map (0 if none), scaled."""
-    from ratewise.operators.joins import attach_counts
     df = attach_counts(dims.businesses(spark, data_dir).select("business_id"),
                        dims.checkin_slots(spark, data_dir), "business_id", "checkin_slots")
     return _feature_table(df, "business_id", F.col("checkin_slots"))
@@ -195,37 +193,38 @@ def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = Tr
                       fitted: dict[str, Ranges] | None = None) -> ScaledDimensions:
     """Build, fit and scale both dimensions.
 
-    With ``materialize`` each raw dimension is checkpointed once into the
-    shared work folder, so the statistics pass and the later joins read the
-    same files instead of re-aggregating the activity tables.  ``fitted``
+    With ``materialize`` each raw dimension is written once into the shared
+    work folder, its statistics observed during that same write, and the
+    later joins read the files instead of re-aggregating the activity tables.  ``fitted``
     (keys business, user, tips) reuses saved statistics instead of fitting.
     """
-    def keep(df):
-        return checkpointed(df) if materialize else df
-
-    def fit(name, df, columns):
-        return fitted[name] if fitted else fit_ranges(df, columns)
+    def keep_and_fit(name, df, columns):
+        """The dimension (written once when materializing) and its statistics."""
+        if fitted:
+            return (checkpointed(df) if materialize else df), fitted[name]
+        if materialize:
+            return materialize_with_ranges(df, columns, f"dimension-{name}")
+        return df, fit_ranges(df, columns)
 
     if business_only:
-        biz = keep(dims.businesses(spark, data_dir))
-        b_ranges = fit_ranges(biz, ["stars", "review_count", "hours_count"])
+        biz, b_ranges = keep_and_fit("business", dims.businesses(spark, data_dir),
+                                     ["stars", "review_count", "hours_count"])
         business = biz.select(
             "business_id",
             scaled("stars", b_ranges).alias("f2"),
             scaled("review_count", b_ranges).alias("f3"))
         return ScaledDimensions(business, b_ranges.rows, b_ranges, None, 0, None, None, None)
 
-    biz = keep(dims.business_dimension(spark, data_dir))
-    b_ranges = fit("business", biz, dims.BUSINESS_FEATURES)
+    biz, b_ranges = keep_and_fit("business", dims.business_dimension(spark, data_dir),
+                                 dims.BUSINESS_FEATURES)
     business = biz.select(
         "business_id",
         *[scaled(src, b_ranges).alias(out) for out, src in BUSINESS_SCALED.items()],
         scaled("hours_count", b_ranges).alias("f11"))
 
-    profiles = keep(dims.reviewers(spark, data_dir))
-    u_ranges = fit("user", profiles, dims.USER_FEATURES)
-    tips = keep(dims.user_tip_counts(spark, data_dir))
-    t_ranges = fit("tips", tips, ["tip_count"])
+    profiles, u_ranges = keep_and_fit("user", dims.reviewers(spark, data_dir),
+                                      dims.USER_FEATURES)
+    tips, t_ranges = keep_and_fit("tips", dims.user_tip_counts(spark, data_dir), ["tip_count"])
     review_users = tips.select("user_id", scaled("tip_count", t_ranges).alias("f9"))
     users = profiles.select(
         "user_id", *[scaled(src, u_ranges).alias(out) for out, src in USER_SCALED.items()]
