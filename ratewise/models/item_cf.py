@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.pairs import DEFAULT_BLOCK_ROWS, blocked_pairs_join
+from ratewise.operators.pairs import DEFAULT_BLOCK_ROWS, blocked_pairs_join, blocked_self_pairs
 from ratewise.operators.topk import top_k_per_group
 
 DEFAULT_NEIGHBOURS = 20
@@ -36,11 +36,7 @@ def average_ratings(lines: DataFrame, user: str = "user_id", item: str = "busine
 
 def co_ratings(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(user_id, item_a, item_b, x, y) for every user and item pair a < b they both rated."""
-    left = ratings.select("user_id", F.col("item").alias("item_a"), F.col("r").alias("x"))
-    right = ratings.select("user_id", F.col("item").alias("item_b"), F.col("r").alias("y"))
-    pairs = blocked_pairs_join(left, right, "user_id", "item_a", "item_b", block_rows,
-                               same_rows=True)
-    return pairs.where(F.col("item_a") < F.col("item_b"))
+    return blocked_self_pairs(ratings, "user_id", "item", "r", block_rows)
 
 
 def similarities(ratings: DataFrame, min_overlap: int = DEFAULT_MIN_OVERLAP,

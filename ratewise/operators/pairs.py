@@ -67,3 +67,39 @@ def blocked_pairs_join(left: DataFrame, right: DataFrame, key: str, left_block_o
           .withColumn("__a", F.explode(F.sequence(F.lit(0), F.col("__bl") - 1))))
     joined = l.drop("__bl", "__br").join(r.drop("__bl", "__br"), [key, "__a", "__b"], "inner")
     return joined.drop("__a", "__b")
+
+
+def blocked_self_pairs(df: DataFrame, key: str, item: str, value: str,
+                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(key, item_a, item_b, x, y): every pair of items sharing a key, item_a < item_b.
+
+    A self-join that forms each unordered pair once: a hot key's items are
+    hashed into blocks, and only block pairs (a, b) with a <= b meet (left
+    rows copied to blocks b >= a, right rows to blocks a <= b), which halves
+    the pairing work of a blocked self-join.  ``x`` is the value of item_a
+    and ``y`` that of item_b.
+    """
+    hot, n_hot = _hot_blocks(df, key, block_rows)
+    base = df.select(key, F.col(item).alias("__i"), F.col(value).alias("__v"))
+    if n_hot == 0:
+        left = base.select(key, F.col("__i").alias("item_a"), F.col("__v").alias("x"))
+        right = base.select(key, F.col("__i").alias("item_b"), F.col("__v").alias("y"))
+        return (left.join(right, key, "inner").where(F.col("item_a") < F.col("item_b"))
+                    .select(key, "item_a", "item_b", "x", "y"))
+    blocked = _with_blocks(base, key, hot, n_hot, "__n")
+    blocked = blocked.withColumn("__blk", F.pmod(F.xxhash64("__i"), F.col("__n")).cast("int"))
+    left = blocked.select(key, F.col("__blk").alias("__a"),
+                          F.explode(F.sequence(F.col("__blk"), F.col("__n") - 1)).alias("__b"),
+                          F.col("__i").alias("__li"), F.col("__v").alias("__lv"))
+    right = blocked.select(key, F.explode(F.sequence(F.lit(0), F.col("__blk"))).alias("__a"),
+                           F.col("__blk").alias("__b"),
+                           F.col("__i").alias("__ri"), F.col("__v").alias("__rv"))
+    joined = left.join(right, [key, "__a", "__b"], "inner").where(
+        (F.col("__a") < F.col("__b")) | (F.col("__li") < F.col("__ri")))
+    first = F.col("__li") < F.col("__ri")
+    return joined.select(
+        key,
+        F.when(first, F.col("__li")).otherwise(F.col("__ri")).alias("item_a"),
+        F.when(first, F.col("__ri")).otherwise(F.col("__li")).alias("item_b"),
+        F.when(first, F.col("__lv")).otherwise(F.col("__rv")).alias("x"),
+        F.when(first, F.col("__rv")).otherwise(F.col("__lv")).alias("y"))

@@ -122,3 +122,19 @@ def test_matrix_files_of_different_length_fail(spark):
         f.write("1\n2\n")
     with pytest.raises(ValueError, match="1 feature lines but 2 label lines"):
         read_matrix_files(spark, f"{folder}/x.txt", f"{folder}/y.txt")
+
+
+def test_blocked_self_pairs_form_each_pair_once(spark):
+    from ratewise.operators.pairs import blocked_self_pairs
+    # One heavy key with 120 items, several light keys.
+    rows = [("hot", f"i{k:03d}", float(k % 5)) for k in range(120)]
+    rows += [(f"u{u}", f"i{(u * 7 + k) % 50:03d}", float(k)) for u in range(10) for k in range(4)]
+    df = spark.createDataFrame(rows, "key string, item string, v double").dropDuplicates(["key", "item"])
+    got = sorted(tuple(r) for r in blocked_self_pairs(df, "key", "item", "v", block_rows=16).collect())
+    want = sorted(tuple(r) for r in blocked_self_pairs(df, "key", "item", "v", block_rows=10**9).collect())
+    assert got == want
+    by_key = {}
+    for key, a, b, x, y in got:
+        assert a < b
+        by_key.setdefault(key, set()).add((a, b))
+    assert len(by_key["hot"]) == 120 * 119 // 2
