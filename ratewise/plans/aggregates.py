@@ -87,3 +87,23 @@ def tip_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_file_word_count(spark: SparkSession, path: str) -> DataFrame:
     """Token counts of a plain text file (one line per row)."""
     return word_count(spark.read.text(path), "value")
+
+
+def user_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewing user: review count, mean stars, first/last date, profile values.
+
+    Puts the stars a user actually gave beside the profile's declared
+    average and review count, the values the predictor scales as features,
+    to show how far profiles drift from the reviews at hand.  Reduced per
+    user before the profile lookup, so the hot reviewer is one row by then.
+    """
+    reviews = distinct_reviews(spark, data_dir, ["user_id", "stars", "date"])
+    summary = reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("stars").alias("mean_stars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))
+    profiles = load(spark, data_dir, "reviewers", ["user_id", "average_stars", "review_count"]) \
+        .select("user_id", F.col("average_stars").alias("profile_average_stars"),
+                F.col("review_count").alias("declared_review_count"))
+    return summary.join(profiles, "user_id", "left")

@@ -100,3 +100,12 @@ FROM pl JOIN biz USING (business_id) WHERE pl.split = 'val'"""
 APPROX_DISTINCT_REVIEWERS_EXACT = """SELECT business_id, CAST(count(DISTINCT user_id) AS BIGINT) AS reviewers
 FROM reviews GROUP BY business_id"""
 
+
+USER_REVIEW_SUMMARY = """WITH rd AS (SELECT DISTINCT ON (review_id) * FROM reviews),
+rv AS (SELECT DISTINCT ON (user_id) user_id, average_stars, review_count FROM reviewers)
+SELECT s.user_id, s.reviews, s.mean_stars, s.first_date, s.last_date,
+       rv.average_stars AS profile_average_stars,
+       CAST(rv.review_count AS BIGINT) AS declared_review_count
+FROM (SELECT user_id, CAST(count(*) AS BIGINT) AS reviews, avg(stars) AS mean_stars,
+             min("date") AS first_date, max("date") AS last_date
+      FROM rd GROUP BY 1) s LEFT JOIN rv USING (user_id)"""

@@ -116,3 +116,11 @@ def test_number_format_is_shortest_plain_decimal(spark):
         if "e" not in repr(r.x):
             assert r.s == repr(r.x)
         assert float(r.s) == r.x
+
+
+def test_text_file_word_count_keeps_case_and_empty_tokens(spark):
+    from ratewise.plans.aggregates import text_file_word_count
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    _write(os.path.join(folder, "sample.txt"), ["a  A a", "b"])
+    got = {r.word: r.n for r in text_file_word_count(spark, folder).collect()}
+    assert got == {"a": 2, "A": 1, "": 1, "b": 1}

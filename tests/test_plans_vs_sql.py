@@ -42,6 +42,7 @@ CASES = [
     (baselines.read_rating_pairs, tsql.READ_RATING_PAIRS),
     (aggregates.user_rating_variance, tsql.USER_RATING_VARIANCE),
     (aggregates.business_review_summary, tsql.BUSINESS_REVIEW_SUMMARY),
+    (aggregates.user_review_summary, tsql.USER_REVIEW_SUMMARY),
     (aggregates.checkin_slot_totals, tsql.CHECKIN_SLOT_TOTALS),
     (aggregates.review_word_count, tsql.REVIEW_WORD_COUNT),
     (aggregates.tip_word_count, tsql.TIP_WORD_COUNT),
