@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.tokens import exploded_tokens
-from ratewise.operators.sketches import approx_distinct_per_key, approx_quantiles, frequent_items
+from ratewise.operators.sketches import approx_quantiles, frequent_items
 from ratewise.plans import dimensions as dims
 from ratewise.sources.tables import load
 
@@ -14,13 +14,21 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reviewed business: estimated distinct reviewers.
-
-    HyperLogLog++ with 1% relative standard error: the 5%-or-2 bound sits
-    five standard errors out, and small counts are close to exact.
+    """Per reviewed business: distinct reviewers, well within the 5%-or-2 bound.
+
+    Counted exactly in two levels: distinct (business, user) pairs, then a
+    count per business, both with map-side partial aggregation, so the hot
+    business is spread over the pair shuffle and reduced before its own.
+    A per-business HyperLogLog++ sketch fine enough for the bound (1%
+    relative error, ~13 KB of state) would be shipped once per task and
+    business; with reviews stored roughly by date, a task sees many
+    businesses with a few reviews each, so the sketches would outweigh the
+    pairs they summarise.  ``approx_distinct_per_key`` remains the choice for
+    few, very large groups.
     """
     reviews = load(spark, data_dir, "reviews", ["business_id", "user_id"], dedupe=False)
-    return approx_distinct_per_key(reviews, "business_id", "user_id", rsd=0.01, alias="reviewers")
+    pairs = reviews.select("business_id", "user_id").distinct()
+    return pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ UNION ALL
 SELECT pl.user_id || ',' || pl.business_id || ',' || CAST(biz.stars AS VARCHAR)
 FROM pl JOIN biz USING (business_id) WHERE pl.split = 'val'"""
 
-APPROX_DISTINCT_REVIEWERS_EXACT = """SELECT business_id, CAST(count(DISTINCT user_id) AS BIGINT) AS reviewers
+APPROX_DISTINCT_REVIEWERS_PER_BUSINESS = """SELECT business_id, CAST(count(DISTINCT user_id) AS BIGINT) AS reviewers
 FROM reviews GROUP BY business_id"""
 
 

@@ -55,3 +55,14 @@ def test_misra_gries_merge_bound(spark):
     for w, n in est.items():
         assert exact[w] - total / 21 <= n <= exact[w]
     assert all(w in est for w, c in exact.items() if c > total / 21)
+
+
+def test_hll_operator_within_bound(spark, duck):
+    from ratewise.operators.sketches import approx_distinct_per_key
+    from ratewise.sources.tables import read_table
+    reviews = read_table(spark, sf_dir(), "reviews")
+    got = {r.business_id: r.reviewers
+           for r in approx_distinct_per_key(reviews, "business_id", "user_id", 0.01, "reviewers").collect()}
+    exact = dict(duck.execute("SELECT business_id, count(DISTINCT user_id) FROM reviews "
+                              "GROUP BY 1").fetchall())
+    assert all(abs(got[k] - v) <= max(2, 0.05 * v) for k, v in exact.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, odd_dir, sf_dir
-from ratewise.plans import aggregates, baselines, features, ingest, quality
+from ratewise.plans import aggregates, approximate, baselines, features, ingest, quality
 from ratewise.plans import features_sql as fsql
 from ratewise.plans import tables_sql as tsql
 
@@ -43,6 +43,7 @@ CASES = [
     (aggregates.user_rating_variance, tsql.USER_RATING_VARIANCE),
     (aggregates.business_review_summary, tsql.BUSINESS_REVIEW_SUMMARY),
     (aggregates.user_review_summary, tsql.USER_REVIEW_SUMMARY),
+    (approximate.approx_distinct_reviewers_per_business, tsql.APPROX_DISTINCT_REVIEWERS_PER_BUSINESS),
     (aggregates.checkin_slot_totals, tsql.CHECKIN_SLOT_TOTALS),
     (aggregates.review_word_count, tsql.REVIEW_WORD_COUNT),
     (aggregates.tip_word_count, tsql.TIP_WORD_COUNT),
