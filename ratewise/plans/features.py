@@ -195,8 +195,9 @@ def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = Tr
 
     With ``materialize`` each raw dimension is written once into the shared
     work folder, its statistics observed during that same write, and the
-    later joins read the files instead of re-aggregating the activity tables.  ``fitted``
-    (keys business, user, tips) reuses saved statistics instead of fitting.
+    later joins read the files instead of re-aggregating the activity
+    tables.  ``fitted`` (keys business, user, tips) reuses saved statistics
+    instead of fitting.
     """
     def keep_and_fit(name, df, columns):
         """The dimension (written once when materializing) and its statistics."""
@@ -314,8 +315,9 @@ def extended_pair_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     business = sd.business.join(positions, "business_id", "left")
     sd = ScaledDimensions(business, sd.business_rows, sd.business_ranges, sd.users, sd.user_rows,
                           sd.user_ranges, sd.review_users, sd.tip_ranges)
-    variance = user_rating_variance(spark, data_dir).select("user_id", "variance")
-    v_ranges = fit_ranges(variance, ["variance"])
+    variance, v_ranges = materialize_with_ranges(
+        user_rating_variance(spark, data_dir).select("user_id", "variance"), ["variance"],
+        "dimension-variance")
     variance = variance.select("user_id", scaled("variance", v_ranges).alias("f13"))
     rows = attach_pair_features(pair_lines(spark, data_dir), sd, extra=["f11", "f12"])
     rows = lookup_join(rows, variance, "user_id", v_ranges.rows)
