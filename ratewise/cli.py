@@ -63,9 +63,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "predict":
-        from ratewise.plans.baselines import prediction_lines
-        lines = prediction_lines(predictions(spark, args.input, args.validation, args.method))
-        lines.write.mode("overwrite").text(args.output)
+        from ratewise.sources.sinks import write_predictions
+        write_predictions(predictions(spark, args.input, args.validation, args.method), args.output)
     elif args.command == "ingest":
         from ratewise.plans.ingest import ingest
         ingest(spark, args.input, args.table, args.output, args.format)

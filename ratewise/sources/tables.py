@@ -60,6 +60,22 @@ def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def latest_per_key(df: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
+    """One row per key: the one with the greatest ``order_by`` value.
+
+    Without ``order_by`` the greatest whole row wins, so the choice never
+    depends on delivery order.  One aggregation with partial reduction per
+    task; for delivered copies, which are identical, ``collapse_copies`` is
+    the cheaper equivalent.
+    """
+    others = [c for c in df.columns if c != key]
+    if not others:
+        return df.select(key).distinct()
+    row = F.struct(*[F.col(c) for c in others])
+    pick = F.max_by(row, F.col(order_by)) if order_by else F.max(row)
+    return df.groupBy(key).agg(pick.alias("__row")).select(key, "__row.*")
+
+
 def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
          fmt: str = "parquet", dedupe: bool = True) -> DataFrame:
     """Read, project, check required fields and (for keyed tables) collapse copies.

@@ -124,3 +124,23 @@ def test_text_file_word_count_keeps_case_and_empty_tokens(spark):
     _write(os.path.join(folder, "sample.txt"), ["a  A a", "b"])
     got = {r.word: r.n for r in text_file_word_count(spark, folder).collect()}
     assert got == {"a": 2, "A": 1, "": 1, "b": 1}
+
+
+def test_latest_per_key_keeps_the_newest_record(spark):
+    from ratewise.sources.tables import latest_per_key
+    df = spark.createDataFrame([("b1", 1, "old"), ("b1", 3, "new"), ("b2", 2, "only"), ("b1", 2, "mid")],
+                               "k string, t int, v string")
+    assert sorted(tuple(r) for r in latest_per_key(df, "k", "t").collect()) == [
+        ("b1", 3, "new"), ("b2", 2, "only")]
+    assert sorted(tuple(r) for r in latest_per_key(df, "k").collect()) == [
+        ("b1", 3, "new"), ("b2", 2, "only")]
+
+
+def test_write_predictions_header_first(spark):
+    from ratewise.sources.sinks import write_predictions
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    preds = spark.createDataFrame([("u1", "b1", 5.7), ("u2", "b2", 0.0001)],
+                                  "user_id string, business_id string, prediction double")
+    write_predictions(preds, f"{folder}/out")
+    assert _lines(f"{folder}/out")[0] == "user_id, business_id, prediction"
+    assert sorted(_lines(f"{folder}/out")[1:]) == ["u1,b1,5.7", "u2,b2,0.0001"]
