@@ -26,19 +26,40 @@ def _comparable(field: T.StructField):
     return c
 
 
+# Up to this many repeated row hashes are broadcast to pick out candidate copies.
+BROADCAST_MAX_HASHES = 1_000_000
+
+
 def repeated_rows(df: DataFrame, source: str) -> DataFrame:
-    """One row: source, total_rows, distinct_rows, repeated_rows.
+    """One row: source, total_rows, distinct_rows, repeated_rows (exact).
 
-    One aggregation on all columns (NULLs group with NULLs) gives both
-    totals: the sum of group sizes and the number of groups.
+    Two passes instead of shuffling every full row: first a 64-bit hash of
+    each row is counted (a few bytes per row cross the shuffle); a row whose
+    hash occurs once is certainly distinct.  Only rows whose hash repeats
+    (true copies, plus any hash collisions) are then grouped on all their
+    columns, so collisions are resolved exactly.  NULLs group with NULLs.
     """
-    groups = df.select(*[_comparable(f) for f in df.schema.fields]) \
-               .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
-        F.lit(source).alias("source"),
+    rows = df.select(*[_comparable(f) for f in df.schema.fields])
+    cols = rows.columns
+    hashed = rows.withColumn("__h", F.xxhash64(*cols))
+    per_hash = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+    repeated = per_hash.where(F.col("__n") > 1).select("__h")
+    n_repeated = repeated.count()
+    if n_repeated <= BROADCAST_MAX_HASHES:
+        repeated = F.broadcast(repeated)
+    suspects = hashed.join(repeated, "__h", "left_semi")
+    exact_groups = suspects.select(*cols).distinct()
+    unique_part = per_hash.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    ).withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
+        F.coalesce(F.sum(F.when(F.col("__n") == 1, 1).otherwise(0)), F.lit(0))
+         .cast("bigint").alias("distinct_rows"))
+    suspect_part = exact_groups.agg(F.lit(0).cast("bigint").alias("total_rows"),
+                                    F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    both = unique_part.unionByName(suspect_part).agg(
+        F.sum("total_rows").cast("bigint").alias("total_rows"),
+        F.sum("distinct_rows").cast("bigint").alias("distinct_rows"))
+    return both.select(F.lit(source).alias("source"), "total_rows", "distinct_rows",
+                       (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

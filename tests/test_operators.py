@@ -62,3 +62,21 @@ def test_sequential_index_offsets_computed_in_spark_for_many_groups(spark, monke
     for g in range(4):
         rows = sorted((r.k, r.idx) for r in out.where(F.col("g") == g).collect())
         assert [i for _, i in rows] == list(range(len(rows)))
+
+
+def test_repeated_rows_resolve_hash_collisions_exactly(spark):
+    from ratewise.plans.quality import repeated_rows
+    # NULLs are skipped by the row hash, so the first two rows collide while
+    # differing; the third is a true copy of the first.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("b", "c")],
+                               "x string, y string")
+    row = repeated_rows(df, "t").first()
+    assert (row.total_rows, row.distinct_rows, row.repeated_rows) == (4, 3, 1)
+
+
+def test_repeated_rows_compare_maps_as_sets(spark):
+    from ratewise.plans.quality import repeated_rows
+    df = spark.createDataFrame([("a", {"k": 1, "j": 2}), ("a", {"j": 2, "k": 1}), ("a", None),
+                                ("a", None)], "x string, m map<string,bigint>")
+    row = repeated_rows(df, "t").first()
+    assert (row.total_rows, row.distinct_rows) == (4, 2)
