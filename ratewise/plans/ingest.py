@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.sources import schemas
-from ratewise.sources.tables import checked, collapse_copies, read_table
+from ratewise.sources.tables import checked, collapse_copies_wide, read_table
 
 
 def clean_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """All columns of table ``name``, required fields checked, copies collapsed."""
     df = checked(read_table(spark, data_dir, name, fmt), name)
     key = schemas.RECORD_KEY.get(name)
-    return collapse_copies(df, key) if key else df
+    return collapse_copies_wide(df, key) if key else df
 
 
 def ingest(spark: SparkSession, data_dir: str, name: str, out_path: str,

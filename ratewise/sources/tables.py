@@ -60,6 +60,31 @@ def collapse_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# Up to this many repeated keys are broadcast when splitting off the copies.
+BROADCAST_MAX_KEYS = 1_000_000
+
+
+def collapse_copies_wide(df: DataFrame, key: str) -> DataFrame:
+    """``collapse_copies`` for wide rows: only rows whose key repeats are shuffled.
+
+    The keys are counted first (a narrow shuffle of the key column); rows
+    with a unique key pass through where they are, and only the few keys
+    that repeat (re-delivered copies) go through ``dropDuplicates``.  When
+    very many keys repeat this falls back to a plain ``dropDuplicates``.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = counts.where(F.col("__n") > 1).select(key)
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return df
+    if n_repeated > BROADCAST_MAX_KEYS:
+        return df.dropDuplicates([key])
+    repeated = F.broadcast(repeated)
+    single = df.join(repeated, key, "left_anti")
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
+    return single.unionByName(copies)
+
+
 def latest_per_key(df: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
     """One row per key: the one with the greatest ``order_by`` value.
 
