@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import required
 from ratewise.functions.tokens import exploded_tokens
-from ratewise.streaming.common import (StreamRun, all_rows, latest_rows, read_stream,
-                                       run_to_end, stream_path)
+from ratewise.streaming.common import (DEFAULT_SNAPSHOT_EVERY, StreamRun, all_rows, latest_rows,
+                                       read_stream, run_to_end, stream_path)
 
 # Reviews arrive up to 400 days after their neighbours; the deduplication
 # watermark trails the newest review date by twice that.
@@ -86,7 +86,8 @@ JOBS = {
 
 
 def run_job(spark: SparkSession, name: str, source_path: str, run: StreamRun,
-            max_files_per_trigger: int | None = None) -> DataFrame:
+            max_files_per_trigger: int | None = None,
+            snapshot_every: int | None = DEFAULT_SNAPSHOT_EVERY) -> DataFrame:
     """Run job ``name`` over what ``source_path`` holds now; return its current table.
 
     Calling it again with the same ``run`` resumes from the checkpoint and
@@ -94,7 +95,8 @@ def run_job(spark: SparkSession, name: str, source_path: str, run: StreamRun,
     """
     table, build, keys, schema = JOBS[name]
     stream = read_stream(spark, source_path, table, max_files_per_trigger)
-    run_to_end(build(stream), run, "update")
+    run_to_end(build(stream), run, "update", keys=keys, schema=schema,
+               snapshot_every=snapshot_every)
     return latest_rows(spark, run.table, keys, schema)
 
 

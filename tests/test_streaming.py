@@ -85,3 +85,25 @@ def test_pair_scoring_stream_scores_each_line_once(spark):
     assert scored.count() == val.count()
     assert sorted((r.user_id, r.business_id) for r in scored.collect()) == \
         sorted((r.user_id, r.business_id) for r in val.collect())
+
+
+def test_snapshots_bound_what_readers_scan_and_keep_results(spark):
+    """Five deliveries, a snapshot every two batches, one copy across deliveries."""
+    import glob
+    reviews = read_table(spark, sf_dir("0.001"), "reviews")
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    positioned = reviews.coalesce(1).withColumn("pos", F.monotonically_increasing_id())
+    n = positioned.count()
+    run = StreamRun(f"{source}-cp", f"{source}-table")
+    for k in range(5):
+        part = positioned.where((F.col("pos") >= n * k // 5) & (F.col("pos") < n * (k + 1) // 5))
+        part.drop("pos").write.parquet(f"{source}/d{k}")
+    final = jobs.run_job(spark, "business_review_stats", f"{source}/*", run,
+                         max_files_per_trigger=1, snapshot_every=2)
+    assert glob.glob(f"{source}-table_snapshots/upto=*")
+    assert glob.glob(f"{source}-table_snapshots_done/upto=*")
+    expected = (reviews.dropDuplicates(["review_id"]).groupBy("business_id")
+                .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars")))
+    got = {r.business_id: (r.reviews, round(r.mean_stars, 9)) for r in final.collect()}
+    want = {r.business_id: (r.reviews, round(r.mean_stars, 9)) for r in expected.collect()}
+    assert got == want
