@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import lookup_join
 from ratewise.operators.pairs import DEFAULT_BLOCK_ROWS, blocked_pairs_join, blocked_self_pairs
 from ratewise.operators.topk import top_k_per_group
 
@@ -94,10 +95,14 @@ def predict(ratings: DataFrame, sims: DataFrame, pairs: DataFrame, k: int = DEFA
 
     item_mean = ratings.groupBy("item").agg(F.avg("r").alias("item_mean"))
     user_mean = ratings.groupBy("user_id").agg(F.avg("r").alias("user_mean"))
-    global_mean = ratings.agg(F.avg("r")).first()[0]
-    out = (targets.join(weighted, ["user_id", "item"], "left")
-                  .join(item_mean, "item", "left")
-                  .join(user_mean, "user_id", "left"))
+    sizes = ratings.agg(F.avg("r").alias("mean"), F.countDistinct("item").alias("items"),
+                        F.countDistinct("user_id").alias("users")).first()
+    global_mean = sizes["mean"]
+    # The hot item and the hot user hold many targets: size-checked lookups
+    # broadcast the means or split off the hot keys instead of a skewed join.
+    out = targets.join(weighted, ["user_id", "item"], "left")
+    out = lookup_join(out, item_mean, "item", sizes["items"])
+    out = lookup_join(out, user_mean, "user_id", sizes["users"])
     fallback = F.coalesce(F.col("cf"), F.col("item_mean"), F.col("user_mean"),
                           F.lit(global_mean).cast("double"))
     return out.select("user_id", "item", fallback.alias("prediction"))
