@@ -28,27 +28,38 @@ def _comparable(field: T.StructField):
 
 # Up to this many repeated row hashes are broadcast to pick out candidate copies.
 BROADCAST_MAX_HASHES = 1_000_000
+# Tables with fewer rows are grouped on all columns in one pass: shuffling
+# their full rows costs less than the extra stages of the hash-first pass.
+HASH_FIRST_MIN_ROWS = 10_000_000
 
 
-def repeated_rows(df: DataFrame, source: str) -> DataFrame:
-    """One row: source, total_rows, distinct_rows, repeated_rows (exact).
+def _one_pass(source: str, df: DataFrame) -> DataFrame:
+    """Totals of one table from a single grouping on all (comparable) columns."""
+    rows = df.select(*[_comparable(f) for f in df.schema.fields])
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return groups.agg(
+        F.lit(source).alias("source"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+    ).withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
 
-    Two passes instead of shuffling every full row: first a 64-bit hash of
-    each row is counted (a few bytes per row cross the shuffle); a row whose
-    hash occurs once is certainly distinct.  Only rows whose hash repeats
-    (true copies, plus any hash collisions) are then grouped on all their
-    columns, so collisions are resolved exactly.  NULLs group with NULLs.
-    """
+
+def _hashed(df: DataFrame) -> DataFrame:
     rows = df.select(*[_comparable(f) for f in df.schema.fields])
-    cols = rows.columns
-    hashed = rows.withColumn("__h", F.xxhash64(*cols))
-    per_hash = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+    return rows.withColumn("__h", F.xxhash64(*rows.columns))
+
+
+def _per_hash(hashed: DataFrame) -> DataFrame:
+    return hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _report(source: str, hashed: DataFrame, per_hash: DataFrame, n_repeated: int) -> DataFrame:
+    """Totals of one table from its hash counts and an exact pass over repeated hashes."""
+    cols = [c for c in hashed.columns if c != "__h"]
     repeated = per_hash.where(F.col("__n") > 1).select("__h")
-    n_repeated = repeated.count()
     if n_repeated <= BROADCAST_MAX_HASHES:
         repeated = F.broadcast(repeated)
-    suspects = hashed.join(repeated, "__h", "left_semi")
-    exact_groups = suspects.select(*cols).distinct()
+    exact_groups = hashed.join(repeated, "__h", "left_semi").select(*cols).distinct()
     unique_part = per_hash.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("__n") == 1, 1).otherwise(0)), F.lit(0))
@@ -62,9 +73,39 @@ def repeated_rows(df: DataFrame, source: str) -> DataFrame:
                        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
+def repeated_rows(df: DataFrame, source: str) -> DataFrame:
+    """One row: source, total_rows, distinct_rows, repeated_rows (exact).
+
+    Two passes instead of shuffling every full row: first a 64-bit hash of
+    each row is counted (a few bytes per row cross the shuffle); a row whose
+    hash occurs once is certainly distinct.  Only rows whose hash repeats
+    (true copies, plus any hash collisions) are then grouped on all their
+    columns, so collisions are resolved exactly.  NULLs group with NULLs.
+    """
+    hashed = _hashed(df)
+    per_hash = _per_hash(hashed)
+    n_repeated = per_hash.where(F.col("__n") > 1).count()
+    return _report(source, hashed, per_hash, n_repeated)
+
+
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per input table: total, distinct and repeated row counts."""
-    parts = [repeated_rows(read_table(spark, data_dir, t), t) for t in REPORTED_TABLES]
+    """Per input table: total, distinct and repeated row counts.
+
+    One job counts the rows of every table; small tables are then grouped on
+    all columns in one pass, large ones take the hash-first pass of
+    ``repeated_rows``.
+    """
+    tables = {t: read_table(spark, data_dir, t) for t in REPORTED_TABLES}
+    # Row counts read no column data, so sizing all tables is one cheap job.
+    tagged = [df.select(F.lit(t).alias("source")) for t, df in tables.items()]
+    rows = {r["source"]: r["count"]
+            for r in reduce(DataFrame.unionByName, tagged).groupBy("source").count().collect()}
+    parts = []
+    for t in REPORTED_TABLES:
+        if rows.get(t, 0) < HASH_FIRST_MIN_ROWS:
+            parts.append(_one_pass(t, tables[t]))
+        else:
+            parts.append(repeated_rows(tables[t], t))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -80,3 +80,12 @@ def test_repeated_rows_compare_maps_as_sets(spark):
                                 ("a", None)], "x string, m map<string,bigint>")
     row = repeated_rows(df, "t").first()
     assert (row.total_rows, row.distinct_rows) == (4, 2)
+
+
+def test_repeated_row_report_paths_agree(spark, monkeypatch):
+    from conftest import sf_dir
+    from ratewise.plans import quality
+    small = sorted(tuple(r) for r in quality.repeated_row_report(spark, sf_dir("0.001")).collect())
+    monkeypatch.setattr(quality, "HASH_FIRST_MIN_ROWS", 0)
+    large = sorted(tuple(r) for r in quality.repeated_row_report(spark, sf_dir("0.001")).collect())
+    assert small == large
