@@ -107,3 +107,13 @@ def test_snapshots_bound_what_readers_scan_and_keep_results(spark):
     got = {r.business_id: (r.reviews, round(r.mean_stars, 9)) for r in final.collect()}
     want = {r.business_id: (r.reviews, round(r.mean_stars, 9)) for r in expected.collect()}
     assert got == want
+
+
+def test_tables_stored_as_folders_of_part_files(spark):
+    from ratewise.plans.aggregates import review_word_count
+    folder = tempfile.mkdtemp(prefix="run-dir-", dir="/tmp")
+    read_table(spark, sf_dir("0.001"), "reviews").repartition(3) \
+        .write.parquet(f"{folder}/reviews.parquet")
+    batch = rows_of_spark(review_word_count(spark, folder))
+    assert batch == rows_of_spark(review_word_count(spark, sf_dir("0.001")))
+    assert rows_of_spark(jobs.streaming_review_word_count(spark, folder)) == batch
