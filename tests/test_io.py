@@ -144,3 +144,18 @@ def test_write_predictions_header_first(spark):
     write_predictions(preds, f"{folder}/out")
     assert _lines(f"{folder}/out")[0] == "user_id, business_id, prediction"
     assert sorted(_lines(f"{folder}/out")[1:]) == ["u1,b1,5.7", "u2,b2,0.0001"]
+
+
+def test_command_line_ingest_runs_as_a_program(spark):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = tempfile.mkdtemp(prefix="run-io-", dir="/tmp")
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run(
+        [sys.executable, "-m", "ratewise.cli", "ingest", "--input", sf_dir("0.001"),
+         "--table", "checkins", "--output", f"{folder}/checkins"],
+        env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    out = spark.read.parquet(f"{folder}/checkins")
+    assert out.count() == out.select("business_id").distinct().count() > 0
