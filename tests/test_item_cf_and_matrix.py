@@ -138,3 +138,14 @@ def test_blocked_self_pairs_form_each_pair_once(spark):
         assert a < b
         by_key.setdefault(key, set()).add((a, b))
     assert len(by_key["hot"]) == 120 * 119 // 2
+
+
+def test_predictions_independent_of_blocking(spark):
+    ratings = item_cf.average_ratings(cf_plans.pair_lines(spark, sf_dir(), split="train"))
+    sims = item_cf.similarities(ratings)
+    targets = cf_plans.pair_lines(spark, sf_dir(), split="val").withColumnRenamed("business_id", "item")
+    small = {(r.user_id, r.item): r.prediction
+             for r in item_cf.predict(ratings, sims, targets, block_rows=2).collect()}
+    big = {(r.user_id, r.item): r.prediction for r in item_cf.predict(ratings, sims, targets).collect()}
+    assert small.keys() == big.keys()
+    assert all(math.isclose(small[k], big[k], abs_tol=1e-9) for k in big)
