@@ -1,0 +1 @@
+"""Column expressions: parsing, quoting, tokens, number formatting."""

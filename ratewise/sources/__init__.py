@@ -1,0 +1 @@
+"""Declared schemas, table and text readers, and output writers."""
