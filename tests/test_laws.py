@@ -37,3 +37,18 @@ def test_predictions_are_finite_and_one_per_validation_line(spark):
     scored = predict.predict_ratings_boosted_trees(spark, sf_dir())
     assert scored.count() == pair_lines(spark, sf_dir(), split="val").count()
     assert scored.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_model_comparison_ranks_models_against_exact_baselines(spark, duck):
+    import math
+
+    from ratewise.plans import item_cf_sql, tables_sql
+    rows = {r.model: r for r in predict.compare_rating_models(spark, sf_dir()).collect()}
+    assert set(rows) == {"train_mean", "neural_network", "boosted_trees", "item_cf"}
+    assert len({r.n for r in rows.values()}) == 1
+    mean_rmse = duck.execute(f"SELECT rmse FROM ({tables_sql.VALIDATION_RMSE_TRAINING_MEAN})").fetchone()[0]
+    cf_rmse = duck.execute(f"SELECT rmse FROM ({item_cf_sql.ITEM_CF_RMSE})").fetchone()[0]
+    assert math.isclose(rows["train_mean"].rmse, mean_rmse, rel_tol=1e-9)
+    assert math.isclose(rows["item_cf"].rmse, cf_rmse, rel_tol=1e-9)
+    assert rows["neural_network"].rmse < mean_rmse
+    assert rows["boosted_trees"].rmse < mean_rmse
