@@ -9,11 +9,14 @@ Texts that share a band are candidates, and candidates are confirmed on their
 full shingle sets.  A bucket is never expanded into all pairs: its members are
 first compared with one of them, the pivot, and again with another pivot where
 they are still apart.  Only members that are then not yet connected are paired
-with each other, so no link between components is lost.
+with each other, so no link between components is lost.  Most of those pairs
+just share a passage; one bit of each signature value, compared inside the
+join, tells them from similar texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -31,6 +34,10 @@ from ratewise.session import checkpointed
 PERMUTATIONS, ROWS_PER_BAND = 80, 5
 BANDS = 2 * PERMUTATIONS // ROWS_PER_BAND
 PIVOT_ROUNDS = 2
+# The sketch holds one bit of each signature value.  Sets with similarity s agree
+# in (1 + s) / 2 of them; six standard deviations less are allowed.
+SKETCH_LONGS = -(-2 * PERMUTATIONS // 64)
+SKETCH_DEVIATIONS = 6
 BLOCK = 8192
 KNOWN_WORDS = 1_000_000
 
@@ -73,8 +80,8 @@ def shingle_set(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of the min-max signature."""
+def min_max(shingles: np.ndarray) -> np.ndarray:
+    """The smallest and the largest value of the set under each permutation."""
     low = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
     high = np.zeros(PERMUTATIONS, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -83,11 +90,23 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         values += _offsets[:, None]
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
-    bands = np.concatenate([low, high]).astype(np.uint64).reshape(BANDS, ROWS_PER_BAND)
+    return np.concatenate([low, high]).astype(np.uint64)
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of the signature."""
+    bands = values.reshape(BANDS, ROWS_PER_BAND)
     keys = (bands * _weights[:ROWS_PER_BAND]).sum(axis=1, dtype=np.uint64)
     return mixed(keys + np.arange(1, BANDS + 1, dtype=np.uint64) * _weights[-1]).view(np.int64)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """One bit of each signature value, packed into longs."""
+    bits = np.zeros(64 * SKETCH_LONGS, bool)
+    bits[:len(values)] = mixed(values * _weights[0]) >> np.uint64(63)
+    return np.packbits(bits).view(np.int64)
+
+
 def _each_text(batches: Iterator[pa.RecordBatch], words: int):
     hashes = WordHashes()
     for batch in batches:
@@ -98,10 +117,13 @@ def _each_text(batches: Iterator[pa.RecordBatch], words: int):
 def signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _each_text(batches, words):
         digests = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        bands = [band_keys(s) if len(s) else None for s in sets]
-        yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()),
-                               pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                              ["doc_id", "n_shingles", "set_key", "bands"])
+        values = [min_max(s) if len(s) else None for s in sets]
+        longs = pa.list_(pa.int64())
+        yield pa.record_batch(
+            [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+             pa.array([None if v is None else band_keys(v) for v in values], longs),
+             pa.array([None if v is None else sketch(v) for v in values], longs)],
+            ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -126,6 +148,15 @@ def _close_in_size(n: str, m: str, percent: int):
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
+def _alike(a: str, b: str, percent: int):
+    """Sketches of similar sets agree in so many bits, but for a chance of one in a billion."""
+    values, share = 2 * PERMUTATIONS, (1 + percent / 100) / 2
+    most = values * (1 - share) + SKETCH_DEVIATIONS * math.sqrt(values * share * (1 - share))
+    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)),
+                 F.lit(0))
+    return differ <= math.ceil(most)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``.
 
@@ -139,11 +170,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select("doc_id", F.encode(whole_text(), "UTF-8").alias("text"))
     described = checkpointed(texts.mapInArrow(
         partial(signatures, words=words),
-        "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+        "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"),
+        "signatures")
 
     linked = described.where("doc_id is not null and n_shingles > 0")
     classes = linked.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"), F.count("*").alias("rows"))
+        F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"), F.count("*").alias("rows"))
     classes = checkpointed(classes.select("set_key", "first.*", "rows"), "shingle-classes")
 
     entries = classes.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
@@ -162,21 +194,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = checkpointed(confirmed_links(pairs, sets, percent), "links")
     components = checkpointed(connected_components(links), "components")
 
-    members = members.select("band", "doc_id", "n_shingles")
+    members = members.select("band", "doc_id", "n_shingles").join(
+        classes.select("doc_id", "sketch"), "doc_id")
     for turn in range(PIVOT_ROUNDS):
         apart = _still_apart(members, components)
         if apart.isEmpty():
             break
         if turn < PIVOT_ROUNDS - 1:
-            order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles", "component_id")
+            order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles", "component_id",
+                             "sketch")
             other = apart.groupBy("band").agg(F.min(order).alias("other")).select("band", "other.*")
         else:
             other = apart
         other = other.select("band", *[F.col(c).alias(f"other_{c}") for c in
-                                       ("doc_id", "n_shingles", "component_id")])
+                                       ("doc_id", "n_shingles", "component_id", "sketch")])
         met = (apart.join(other, "band")
                .where((F.col("component_id") != F.col("other_component_id"))
-                      & _close_in_size("n_shingles", "other_n_shingles", percent))
+                      & _close_in_size("n_shingles", "other_n_shingles", percent)
+                      & _alike("sketch", "other_sketch", percent))
                .select(F.least("doc_id", "other_doc_id").alias("a"),
                        F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
         met = checkpointed(met.join(pairs, ["a", "b"], "left_anti"), "pairs")
@@ -187,7 +222,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             components = checkpointed(connected_components(links), "components")
 
     copies = classes.where("rows > 1").select("set_key", F.col("doc_id").alias("class_id"))
-    whole = (described.drop("bands").join(copies, "set_key", "left")
+    whole = (described.drop("bands", "sketch").join(copies, "set_key", "left")
              .withColumn("class_id", F.coalesce("class_id", "doc_id"))
              .join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id"))
