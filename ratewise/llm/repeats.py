@@ -59,16 +59,22 @@ def _reduced(values: np.ndarray, width: int, choose) -> np.ndarray:
     return values
 
 
+def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` neighbouring bytes, joined from those of shorter strings."""
+    hashes, done = mixed(data.astype(np.uint64) + np.uint64(1)), 1
+    while done < width:
+        more = min(done, width - done)
+        right = hashes[more:] ^ (hashes[more:] >> np.uint64(31))
+        hashes = hashes[:len(hashes) - more] * np.uint64(0xD6E8FEB86659FD93) + right
+        done += more
+    return hashes
+
+
 def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all strings of LENGTH bytes in ``data``."""
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes, width = mixed(data.astype(np.uint64) + np.uint64(1)), 1
-    while width < ANCHOR:
-        right = hashes[width:] ^ (hashes[width:] >> np.uint64(31))
-        hashes = hashes[:-width] * np.uint64(0xD6E8FEB86659FD93) + right
-        width *= 2
-    hashes = mixed(hashes)
+    hashes = mixed(string_hashes(data, ANCHOR))
     least = _reduced(hashes, REACH + 1, np.minimum)
     edge = np.zeros(REACH, np.uint64)
     most = _reduced(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)
@@ -222,52 +228,54 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _strings(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All strings of LENGTH bytes in the rows, after their hash; their places and row numbers."""
-    strings, places, owners = [], [], []
-    for i, row in enumerate(rows.to_pylist()):
-        found = np.lib.stride_tricks.sliding_window_view(np.frombuffer(row["data"], np.uint8), LENGTH)
-        value = np.frombuffer(np.int64(row["hash"]).tobytes(), np.uint8)
-        strings.append(np.hstack([np.broadcast_to(value, (len(found), 8)), found]))
-        places.append(np.column_stack([np.full(len(found), row["doc_id"]),
-                                       row["start"] + np.arange(len(found))]))
-        owners.append(np.full(len(found), i))
-    joined = np.ascontiguousarray(np.concatenate(strings)).view(f"S{LENGTH + 8}").ravel()
-    return joined, np.concatenate(places), np.concatenate(owners)
+    """All strings of LENGTH bytes in the rows, as hashes; their places and row numbers.
+
+    The hash of the anchor is mixed in: only strings around the same anchor
+    are ever compared.
+    """
+    texts = rows["data"].to_pylist()
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - LENGTH + 1
+    owners = np.repeat(np.arange(len(texts)), counts)
+    within = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+    found = string_hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
+    anchors = rows["hash"].to_numpy().view(np.uint64)[owners]
+    places = np.column_stack([rows["doc_id"].to_numpy()[owners],
+                              rows["start"].to_numpy()[owners] + within])
+    return mixed(found[(np.cumsum(sizes) - sizes)[owners] + within] ^ mixed(anchors)), places, owners
 
 
 def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats of other shards' strings; rows come by hash, then document and place.
 
-    The different strings around the hash at hand are kept in order, each with
-    its first place, and later ones are looked up among them.
+    The different strings around the anchor at hand are kept in order, each
+    with its first place, and later ones are looked up among them.
     """
-    seen, seen_at = np.empty(0, f"S{LENGTH + 8}"), np.empty((0, 2), np.int64)
+    seen, seen_at, anchor = np.empty(0, np.uint64), np.empty((0, 2), np.int64), None
     for batch in batches:
         for rows in (batch.slice(i, MERGE_ROWS) for i in range(0, batch.num_rows, MERGE_ROWS)):
             strings, places, owners = _strings(rows)
             new, at, which = np.unique(strings, return_index=True, return_inverse=True)
             first = places[at]
-            spot = np.searchsorted(seen, new)
-            known = np.zeros(len(new), bool)
-            known[spot < len(seen)] = seen[spot[spot < len(seen)]] == new[spot < len(seen)]
+            spot = np.minimum(np.searchsorted(seen, new), max(0, len(seen) - 1))
+            known = seen[spot] == new if len(seen) else np.zeros(len(new), bool)
             first[known] = seen_at[spot[known]]
-            repeat = (places != first[which]).any(axis=1)
-            docs, starts = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+            repeat = np.flatnonzero((places != first[which]).any(axis=1))
             spans = []
-            for owner in np.unique(owners[repeat]):
-                own = places[repeat & (owners == owner), 1] - starts[owner]
-                spans += [(docs[owner], starts[owner] + a, starts[owner] + b)
-                          for a, b in zip(*_spans(_cover(own, int(own.max()) + LENGTH)))]
+            for own in np.split(repeat, np.flatnonzero(np.diff(owners[repeat])) + 1) if len(repeat) else []:
+                doc, start = places[own[0]]
+                steps = places[own, 1] - start
+                spans += [(doc, start + a, start + b)
+                          for a, b in zip(*_spans(_cover(steps, int(steps[-1]) + LENGTH)))]
             if spans:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*spans)],
                                       ["doc_id", "start", "stop"])
             hashes = rows["hash"].to_numpy()
-            still = hashes[owners[at]] == hashes[-1]
-            if hashes[0] != hashes[-1] or (len(seen) and seen[0][:8] != new[still][0][:8]):
-                seen, seen_at = seen[:0], seen_at[:0]
-            still &= ~known
-            seen, seen_at = np.concatenate([seen, new[still]]), np.concatenate([seen_at, first[still]])
-            order = np.argsort(seen, kind="stable")
+            if hashes[-1] != anchor:
+                seen, seen_at, anchor = seen[:0], seen_at[:0], hashes[-1]
+            more = (hashes[owners[at]] == anchor) & ~known
+            seen, seen_at = np.concatenate([seen, new[more]]), np.concatenate([seen_at, first[more]])
+            order = np.argsort(seen)
             seen, seen_at = seen[order], seen_at[order]
 
 
