@@ -138,8 +138,11 @@ def top_k_matches(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     every_block = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(some: DataFrame) -> DataFrame:
+        # Both sides come from one table; new column names tell Spark which is which.
         cell = ["dims", "shard", "block"]
-        return some.groupBy(*cell).cogroup(every_block.groupBy(*cell)).applyInArrow(
+        asked, shard = (side.select(*[F.col(c).alias(c) for c in side.columns])
+                        for side in (some, every_block))
+        return asked.groupBy(*cell).cogroup(shard.groupBy(*cell)).applyInArrow(
             partial(search_block, k=k), FOUND)
 
     at_home = queries.withColumn("shard", F.col("home")).withColumn("least", F.lit(None).cast("double"))
