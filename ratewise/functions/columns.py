@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,12 +45,13 @@ def split_fields(c: Column | str, sep: str) -> Column:
 
 
 def parse_double(c: Column | str, what: str) -> Column:
-    """Text to double; fails the job (with the text) when it does not parse.
+    """Text to double; fails the job (with the text) unless it is a decimal number.
 
-    '4' and '4.0' both give 4.0; surrounding blanks are ignored.
+    '4' and '4.0' both give 4.0; surrounding blanks are ignored.  A cast alone
+    would also take '4d', '0x1p3' and 'NaN'.
     """
     c = col_or_name(c)
-    parsed = c.try_cast("double")
+    parsed = F.when(c.rlike(DECIMAL), c.try_cast("double"))
     return F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"unparsable {what}: '"), F.coalesce(c, F.lit("NULL")),
                                F.lit("'"))))

@@ -53,7 +53,8 @@ def similarities(ratings: DataFrame, min_overlap: int = DEFAULT_MIN_OVERLAP,
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     defined = (F.col("n") >= min_overlap) & (vx > 0) & (vy > 0)
     return (sums.where(defined)
-                .select("item_a", "item_b", (cov / F.sqrt(vx * vy)).alias("sim"),
+                .select("item_a", "item_b", F.greatest(F.lit(-1.0), F.least(
+                            F.lit(1.0), cov / F.sqrt(vx * vy))).alias("sim"),
                         F.col("n").cast("bigint").alias("n")))
 
 

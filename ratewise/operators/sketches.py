@@ -5,22 +5,15 @@
   hot key costs one sketch per task instead of a large distinct set.
 * ``approx_quantiles`` -- Spark's ``percentile_approx`` (Greenwald-Khanna):
   each result is an element of the data with rank error at most N/accuracy.
-* ``frequent_items`` -- Misra-Gries summaries of at most ``k`` counters per
-  task, added up by one aggregation: every item above (1/(k+1))·T is found
-  and every estimate is within T/(k+1) below the true count.
+* ``frequent_items`` -- Spark's ``approx_top_k``, a frequent-items sketch of
+  bounded size per task.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators import frequent_kernels as FK
-from ratewise.session import checkpointed
-
-cloudpickle.register_pickle_by_value(FK)
-
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01,
                             alias: str = "distinct") -> DataFrame:
@@ -45,16 +38,15 @@ def approx_quantiles(df: DataFrame, columns: dict[str, str], qs: list[float],
     ).select("feature", q_array[F.col("__i")].alias("q"), F.col("value").cast("double"))
 
 
-def frequent_items(items: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
-    """Misra-Gries candidates (word, n) with their estimates, and the item total T.
+def frequent_items(items: DataFrame, column: str, share: float,
+                   tracked: int = 50_000) -> DataFrame:
+    """word, n of the items that make up more than ``share`` of all, by estimate.
 
-    Each task summarises its items in at most ``k`` counters; the summaries
-    are added per item by a Spark aggregation (at most k rows per task reach
-    the shuffle).  The merged table is checkpointed because both the total
-    and the candidates are read from it.
+    One aggregation; estimates are within about 3.5 / ``tracked`` of the total.
     """
-    summaries = items.select(F.col(column).alias("word")).mapInArrow(
-        lambda it: FK.summarize_partition(it, "word", k), "word string, n bigint")
-    merged = checkpointed(summaries.groupBy("word").agg(F.sum("n").cast("bigint").alias("n")))
-    total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    return merged.where(F.col("word").isNotNull()), int(total)
+    most = int(2 / share)
+    top = items.agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"),
+                    F.count(F.lit(1)).alias("total"))
+    return (top.select(F.explode("top").alias("t"), "total")
+               .where(F.col("t.count") > F.col("total") * share)
+               .select(F.col("t.item").alias("word"), F.col("t.count").alias("n")))

@@ -45,17 +45,12 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.unionByName(users).unionByName(tips)
 
 
-# Report threshold and summary size: with k counters per task every estimate
-# is within T/(k+1) = 0.00025·T below the truth, so listing estimates above
-# 0.00075·T finds every token over 0.001·T and none under 0.0005·T.
-FREQUENT_SHARE = 0.001
-SUMMARY_COUNTERS = 4_000
+# Words over 0.1% of all must be listed and none under 0.05%; estimates are off
+# by much less than half the gap.
 REPORT_SHARE = 0.00075
 
 
 def approx_frequent_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review tokens above 0.1% of all tokens, with approximate counts."""
     reviews = load(spark, data_dir, "reviews", ["text"], dedupe=False)
-    tokens = reviews.select(exploded_tokens("text", "word"))
-    candidates, total = frequent_items(tokens, "word", SUMMARY_COUNTERS)
-    return candidates.where(F.col("n") > F.lit(REPORT_SHARE * total)).select("word", "n")
+    return frequent_items(reviews.select(exploded_tokens("text", "word")), "word", REPORT_SHARE)

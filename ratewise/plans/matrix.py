@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import split_fields, strip_quotes
+from ratewise.functions.columns import parse_double, split_fields, strip_quotes
 from ratewise.operators.indexing import sequential_index
 from ratewise.sources.text import matrix_source
 
@@ -21,10 +21,7 @@ SETS = {"train": ("train_x", "train_y"), "test": ("test_x", "test_y")}
 
 
 def _number(x):
-    parsed = x.try_cast("double")
-    return F.when(parsed.isNull(), F.raise_error(F.concat(F.lit("unparsable number: '"),
-                                                          F.coalesce(x, F.lit("NULL")),
-                                                          F.lit("'")))).otherwise(parsed)
+    return parse_double(x, "number")
 
 
 def parse_feature_line(value, width: int = WIDTH):

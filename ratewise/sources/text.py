@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ratewise.functions.columns import parse_double, required
+from ratewise.functions.columns import parse_double, required, split_fields
 from ratewise.sources.tables import checked, read_table
 
 HEADER_FIELD = "user_id"
@@ -47,20 +46,14 @@ def pair_lines(spark: SparkSession, data_dir: str, split: str | None = None,
 def read_rating_file(spark: SparkSession, path: str, split: str) -> DataFrame:
     """Read a rating CSV file (user_id,business_id,stars) as pair lines.
 
-    Fields are split at commas with quoting turned off (quotes are ordinary
-    characters), header lines are dropped by value anywhere in the file, and
-    the rating column may be absent for files that are only scored.
+    Fields are split at commas, quotes being ordinary characters; header lines
+    are dropped by value anywhere in the file.  A file that is only scored may
+    lack the rating or leave it empty, and fields after the third are ignored.
     """
-    schema = T.StructType([
-        T.StructField("user_id", T.StringType()),
-        T.StructField("business_id", T.StringType()),
-        T.StructField("stars", T.StringType()),
-    ])
-    raw = (spark.read.schema(schema)
-           .option("header", "false").option("quote", "").option("escape", "")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("mode", "FAILFAST")
-           .csv(path))
+    fields = split_fields("value", ",")
+    raw = spark.read.text(path).where("value <> ''").select(*[
+        F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(name)
+        for i, name in enumerate(("user_id", "business_id", "stars"))])
     raw = drop_header_lines(raw)
     return raw.select(
         required("user_id", "rating file: user_id is missing").alias("user_id"),
@@ -70,11 +63,6 @@ def read_rating_file(spark: SparkSession, path: str, split: str) -> DataFrame:
         F.lit(split).alias("split"))
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder: ``value``."""
-    return spark.read.text(path)
-
-
 def matrix_source(spark: SparkSession, data_dir: str, sources: list[str],
                   fmt: str = "parquet") -> DataFrame:
     """Raw precomputed-matrix lines of the given sources (train_x, test_y, ...)."""

@@ -5,12 +5,11 @@ each job function runs it over a table folder with a checkpoint, and the
 ``(spark, data_dir)`` entry points run a fresh job over the whole table and
 return the final result table.
 
-Re-delivered reviews are dropped with ``dropDuplicatesWithinWatermark`` on
-review_id: copies carry the same date, so the deduplication state only
-needs to cover the lateness horizon (reviews arrive up to 400 days late),
-not every review ever seen.  The watermark delay is set well beyond that
-horizon, so no review is dropped as late; aggregations are keyed by business
-or day, which are bounded, and emit only changed keys per batch.
+Re-delivered reviews are dropped by review_id, however late they come: a
+backfill may bring reviews years older than the newest one.  The ids of all
+reviews seen are kept as state, spread over the partitions and held in
+RocksDB; aggregations are keyed by business or day, which are bounded, and
+emit only changed keys per batch.
 """
 
 from __future__ import annotations
@@ -23,10 +22,6 @@ from ratewise.functions.tokens import exploded_tokens
 from ratewise.streaming.common import (DEFAULT_SNAPSHOT_EVERY, StreamRun, all_rows, latest_rows,
                                        read_stream, run_to_end, stream_path)
 
-# Reviews arrive up to 400 days after their neighbours; the deduplication
-# watermark trails the newest review date by twice that.
-LATENESS_HORIZON = "800 days"
-
 BUSINESS_REVIEW_STATS = "business_id string, reviews bigint, mean_stars double"
 DAILY_REVIEW_COUNTS = "day date, reviews bigint, mean_stars double"
 BUSINESS_TIP_COUNTS = "business_id string, tips bigint, last_tip timestamp"
@@ -41,8 +36,7 @@ def distinct_review_stream(reviews: DataFrame) -> DataFrame:
         required("business_id", "reviews: required field business_id is NULL").alias("business_id"),
         required("stars", "reviews: required field stars is NULL").alias("stars"),
         "date")
-    return (checked.withWatermark("date", LATENESS_HORIZON)
-                   .dropDuplicatesWithinWatermark(["review_id"]))
+    return checked.dropDuplicates(["review_id"])
 
 
 def business_review_stats_stream(reviews: DataFrame) -> DataFrame:

@@ -1,38 +1,13 @@
-"""Shared fixtures: one local Spark session, DuckDB over the same tables, comparison."""
+"""Shared fixtures: one local Spark session, and DuckDB over the same tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
 import pytest
 
-TABLES = ["businesses", "reviewers", "reviews", "tips", "photos", "checkins", "rating_pairs",
-          "matrix_lines"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
-def odd_dir() -> str:
-    """Small tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
-
-
-def duck_over(folder: str):
-    duckdb = pytest.importorskip("duckdb")
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+from support import duck_over, odd_dir, sf_dir
 
 
 @pytest.fixture(scope="session")
@@ -54,57 +29,3 @@ def duck():
 @pytest.fixture(scope="session")
 def duck_odd():
     return duck_over(odd_dir())
-
-
-def normalize(value):
-    """Comparable form of a cell: sorted maps, tuples for arrays, naive UTC times."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else value + 0.0
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return normalize(value.tolist())
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def _sort_key(row):
-    def coarse(v):
-        if isinstance(v, float):
-            return f"{v:.3f}"
-        if isinstance(v, tuple):
-            return tuple(coarse(x) for x in v)
-        return repr(v)
-    return repr(tuple(coarse(v) for v in row))
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
-        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
-        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=_sort_key)
-
-
-def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    cur = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
-    return sorted((tuple(normalize(v) for v in r) for r in cur.fetchall()), key=_sort_key)
-
-
-def assert_same_rows(df, con, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql, df.columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
-    assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sf_dir
+from support import sf_dir
 from ratewise.plans import approximate as ap
 
 
@@ -42,19 +42,19 @@ def test_frequent_words_within_bound(spark, duck):
     assert all(abs(got[w] - exact[w]) <= 0.0005 * total for w in got)
 
 
-def test_misra_gries_merge_bound(spark):
+def test_frequent_items_with_more_distinct_items_than_tracked(spark):
     from pyspark.sql import functions as F
     from ratewise.operators.sketches import frequent_items
-    # Skewed synthetic items: item i appears about 1000 / (i + 1) times.
-    items = spark.range(0, 200).select(F.explode(F.sequence(F.lit(1), (F.lit(1000) / (F.col("id") + 1)).cast("int"))).alias("x"),
-                                       F.col("id").cast("string").alias("item")).repartition(4)
-    candidates, total = frequent_items(items, "item", k=20)
-    est = {r.word: r.n for r in candidates.collect()}
+    # Item i appears about 3000 / (i + 1) times; 20,000 others appear once.
+    times = F.sequence(F.lit(1), F.greatest(F.lit(1), (F.lit(3000) / (F.col("id") + 1)).cast("int")))
+    items = spark.range(0, 20_000).select(F.explode(times), F.col("id").cast("string").alias("item"))
+    items = items.repartition(4)
+    total = items.count()
     exact = {r.item: r["count"] for r in items.groupBy("item").count().collect()}
-    assert total == sum(exact.values())
-    for w, n in est.items():
-        assert exact[w] - total / 21 <= n <= exact[w]
-    assert all(w in est for w, c in exact.items() if c > total / 21)
+    got = {r.word: r.n for r in frequent_items(items, "item", 0.01, tracked=2_000).collect()}
+    slack = 3.5 * total / 2_000
+    assert all(w in got for w, n in exact.items() if n > 0.01 * total + slack)
+    assert all(abs(exact[w] - n) <= slack for w, n in got.items())
 
 
 def test_hll_operator_within_bound(spark, duck):

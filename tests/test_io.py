@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import sf_dir
+from support import sf_dir
 from ratewise.sources.text import read_rating_file
 
 
@@ -159,3 +159,25 @@ def test_command_line_ingest_runs_as_a_program(spark):
     assert done.returncode == 0, done.stderr[-2000:]
     out = spark.read.parquet(f"{folder}/checkins")
     assert out.count() == out.select("business_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("lines, ratings", [
+    (["user_id,business_id", "u1,b1", "user_id,business_id", "u2,b2"], [None, None]),
+    (["u1,b1,4", "user_id,business_id,stars", "u2,b2,"], [4.0, None]),
+    (["u1,b1,4.0,x", "u2,b2,,"], [4.0, None]),
+])
+def test_rating_file_may_lack_ratings_or_have_more_fields(spark, tmp_path, lines, ratings):
+    path = tmp_path / "pairs.csv"
+    path.write_text("\n".join(lines) + "\n")
+    rows = sorted(read_rating_file(spark, str(path), "val").collect())
+    assert [(r.user_id, r.business_id, r.stars) for r in rows] == [
+        ("u1", "b1", ratings[0]), ("u2", "b2", ratings[1])]
+
+
+def test_only_decimal_numbers_parse(spark):
+    from ratewise.functions.columns import parse_double
+    good = spark.createDataFrame([("4",), ("4.0",), ("-1e-3",), (" 4 ",)], "x string")
+    assert [r[0] for r in good.select(parse_double("x", "number")).collect()] == [4.0, 4.0, -0.001, 4.0]
+    for text in ("4d", "0x1p3", "NaN", ""):
+        with pytest.raises(Exception, match="unparsable number"):
+            spark.createDataFrame([(text,)], "x string").select(parse_double("x", "number")).collect()

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 from ratewise.models import item_cf
 from ratewise.operators.pairs import blocked_pairs_join
 from ratewise.plans import item_cf as cf_plans

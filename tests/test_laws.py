@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from ratewise.plans import features, predict
 from ratewise.sources.text import pair_lines
 

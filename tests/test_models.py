@@ -86,7 +86,7 @@ def test_gbt_learns_planted_signal(spark):
 
 
 def test_cold_start_predictions_equal_main_job_on_known_pairs(spark):
-    from conftest import sf_dir
+    from support import sf_dir
     from ratewise.plans.predict import predict_ratings_cold_start, predict_ratings_ten_features
     main = sorted((r.user_id, r.business_id, round(r.prediction, 9))
                   for r in predict_ratings_ten_features(spark, sf_dir()).collect())

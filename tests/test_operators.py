@@ -83,7 +83,7 @@ def test_repeated_rows_compare_maps_as_sets(spark):
 
 
 def test_repeated_row_report_paths_agree(spark, monkeypatch):
-    from conftest import sf_dir
+    from support import sf_dir
     from ratewise.plans import quality
     small = sorted(tuple(r) for r in quality.repeated_row_report(spark, sf_dir("0.001")).collect())
     monkeypatch.setattr(quality, "HASH_FIRST_MIN_ROWS", 0)

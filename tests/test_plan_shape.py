@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import sf_dir
+from support import sf_dir
 from ratewise.plans import features, item_cf, quality
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, odd_dir, sf_dir
+from support import assert_same_rows, odd_dir, sf_dir
 from ratewise.plans import aggregates, approximate, baselines, features, ingest, quality
 from ratewise.plans import features_sql as fsql
 from ratewise.plans import tables_sql as tsql

@@ -57,7 +57,7 @@ def test_similarity_matches_brute_force(spark, rows, block):
     want = brute_similarities(rows)
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
-    assert all(-1 - 1e-9 <= v <= 1 + 1e-9 for v in got.values())
+    assert all(-1 <= v <= 1 for v in got.values())
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

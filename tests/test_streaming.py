@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from support import assert_same_rows, rows_of_spark, sf_dir
 from ratewise.plans.aggregates import review_word_count
 from ratewise.sources.tables import read_table
 from ratewise.streaming import jobs
@@ -117,3 +117,25 @@ def test_tables_stored_as_folders_of_part_files(spark):
     batch = rows_of_spark(review_word_count(spark, folder))
     assert batch == rows_of_spark(review_word_count(spark, sf_dir("0.001")))
     assert rows_of_spark(jobs.streaming_review_word_count(spark, folder)) == batch
+
+
+def test_reviews_years_older_in_a_later_delivery_count(spark):
+    """Made-up reviews: a backfill five years older, with copies of itself and of the first delivery."""
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    schema = read_table(spark, sf_dir("0.001"), "reviews").schema
+
+    def reviews(first, year):
+        rows = spark.range(first, first + 10).select(
+            F.concat(F.lit("r"), "id").alias("review_id"), F.lit("u").alias("user_id"),
+            F.lit("b").alias("business_id"), F.lit(4.0).alias("stars"),
+            F.make_timestamp(F.lit(year), F.lit(6), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).alias("date"))
+        return rows.select(*[F.col(f.name) if f.name in rows.columns else
+                             F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+    run = StreamRun(f"{source}-cp", f"{source}-table")
+    reviews(0, 2021).write.parquet(f"{source}/d0")
+    jobs.run_job(spark, "business_review_stats", f"{source}/*", run)
+    old = reviews(10, 2016)
+    old.union(old.limit(3)).union(reviews(0, 2021).limit(4)).write.parquet(f"{source}/d1")
+    final = jobs.run_job(spark, "business_review_stats", f"{source}/*", run)
+    assert [(r.business_id, r.reviews) for r in final.collect()] == [("b", 20)]
