@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.tokens import exploded_tokens
 from ratewise.operators.joins import lookup_join
-from ratewise.sources.tables import load
+from ratewise.sources.tables import table_path, load
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -89,6 +89,12 @@ def text_file_word_count(spark: SparkSession, path: str) -> DataFrame:
     return word_count(spark.read.text(path), "value")
 
 
+def stored_text_word_count(spark: SparkSession, data_dir: str, file: str = "sample.txt") -> DataFrame:
+    """Token counts of one text file whose lines are stored as rows of ``file_lines``."""
+    lines = spark.read.parquet(table_path(data_dir, "file_lines"))
+    return word_count(lines.where(F.col("file") == file), "value")
+
+
 def user_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewing user: review count, mean stars, first/last date, profile values.
 

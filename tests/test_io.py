@@ -181,3 +181,12 @@ def test_only_decimal_numbers_parse(spark):
     for text in ("4d", "0x1p3", "NaN", ""):
         with pytest.raises(Exception, match="unparsable number"):
             spark.createDataFrame([(text,)], "x string").select(parse_double("x", "number")).collect()
+
+
+def test_word_count_of_a_stored_text_file(spark):
+    from ratewise.plans.aggregates import stored_text_word_count
+    from ratewise.sources.tables import table_path
+    counts = stored_text_word_count(spark, sf_dir("0.001"))
+    lines = [r.value for r in spark.read.parquet(table_path(sf_dir("0.001"), "file_lines"))
+             .where("file = 'sample.txt'").collect()]
+    assert sum(r.n for r in counts.collect()) == len(lines) + sum(v.count(" ") for v in lines)
