@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding with forward scores shared between words.
 
-A text is cut before each run of spaces into marked words, which no piece
-crosses.  The distinct words of a batch are sorted, which is the depth-first
+A text is cut before each run of spaces, and between characters that pieces
+never join, into marked words, which no piece crosses.  The distinct words of a
+batch are sorted, which is the depth-first
 order of their trie, and the forward pass over a word starts where its common
 prefix with the word before it ends.
 
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,84 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from ratewise.llm.corpus import read_documents, whole_text
 
 MARK = "▁"
-MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 KNOWN_PAIRS = 1_000_000
 TEXT_CHARS = 2_000_000
 UNKNOWN_PENALTY = 10.0
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """A marked word: spaces, then characters that pieces join, if only by way of others."""
+    joined: dict[str, set[str]] = {}
+    for piece in pieces:
+        chars = set(piece.lstrip(MARK))
+        if len(piece.lstrip(MARK)) > 1:
+            group = chars.union(*(joined.get(c, ()) for c in chars))
+            joined.update(dict.fromkeys(group, group))
+    groups = {min(group): group for group in joined.values()}
+    runs = [f"[{re.escape(''.join(sorted(groups[first])))}]+" for first in sorted(groups)]
+    return re.compile(f"{MARK}*+(?:{'|'.join([*runs, f'[^{MARK}]'])})|{MARK}+")
+
+
+class Merges:
+    """The merges of a piece model: best-scored neighbours first, leftmost first."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.scores = scores
+        self.edges = cache(self.edges)
+
+    def merge(self, text: str, least: int = 1) -> list[str]:
+        """The parts that merging leaves, or the last ``least`` of them."""
+        parts = list(text)
+        while len(parts) > least:
+            found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                     if a + b in self.scores]
+            if not found:
+                break
+            i = min(found)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def edges(self, piece: str) -> tuple[list, list] | None:
+        """What stands at the start and at the end of a piece while it is merged.
+
+        Each entry is a part and the score of the merge that takes it up.  None
+        if merging doesn't give the piece, or not in the order of the scores.
+        """
+        whole = [(piece, -np.inf)]
+        if len(piece) == 1:
+            return whole, whole
+        halves, score = self.merge(piece, 2), self.scores[piece]
+        inner = [self.edges(half) for half in halves]
+        if len(halves) > 2 or None in inner or any(
+                len(half) > 1 and self.scores[half] <= score for half in halves):
+            return None
+        return tuple([*whole, (half, score), *parts[side][1:]]
+                     for side, (half, parts) in enumerate(zip(halves, inner)))
+
+
+class Apart(dict):
+    """Whether merging the text of two neighbouring pieces gives these pieces again."""
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
+        left, right = pair
+        ends, starts = self.merges.edges(left) if left else ((), ()), self.merges.edges(right)
+        if ends is None or starts is None:
+            found = self.merges.merge(left + right) == [piece for piece in pair if piece]
+        else:
+            # A merge across the border must come before those that take its two parts up.
+            scores = self.merges.scores
+            found = not any(a + b in scores and scores[a + b] > a_taken and scores[a + b] >= b_taken
+                            for a, a_taken in ends[1] for b, b_taken in starts[0])
+        self[pair] = found
+        return found
+
+
 class PieceModel:
     """Pieces, scores and rules of one model file."""
 
@@ -60,44 +133,24 @@ class PieceModel:
             self.surface.append(surface)
         self.endings = {piece[i:] for piece in self.scores for i in range(len(piece))}
         self.least = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.apart: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours, leftmost first, until none are left."""
-        parts = list(text)
-        while True:
-            found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                     if a + b in self.scores]
-            if not found:
-                return parts
-            i = min(found)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        self.apart = Apart(Merges(self.scores))
+        self.words = word_pattern(self.scores)
 
-    def stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= KNOWN_PAIRS:
-                self.apart.clear()
-            known = self.merged(left + right) == ([left, right] if left else [right])
-            self.apart[left, right] = known
-        return known
-
-    def step(self, word: str, end: int, states: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best score of ``word[:end]`` and the start of its last piece."""
-        best = (-np.inf, end - 1)
+    def step(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
+        """Best score of ``word[:end]`` and its last piece."""
+        scores, best = self.scores, (-np.inf, word[end - 1])
         for start in range(end - 1, -1, -1):
             piece = word[start:end]
-            if piece not in self.scores and start < end - 1:
+            if piece not in scores and start < end - 1:
                 if piece not in self.endings:
                     break
                 continue
+            before, last = states[start]
             if self.merges:
-                if self.stay_apart(word[states[start][1]:start], piece):
-                    return 0.0, start
-            else:
-                score = states[start][0] + self.scores.get(piece, self.least)
-                if score > best[0]:
-                    best = (score, start)
+                if self.apart[last, piece]:
+                    return 0.0, piece
+            elif before + scores.get(piece, self.least) > best[0]:
+                best = (before + scores.get(piece, self.least), piece)
         return best
 
     def piece_ids(self, piece: str) -> list[int]:
@@ -107,18 +160,22 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Ids of each distinct word, by one walk over the trie of the words."""
-        before, states = "", [(0.0, 0)]
+        previous, states = "", [(0.0, "")]
         for word in sorted(words):
-            shared = len(os.path.commonprefix([before, word]))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 states.append(self.step(word, end, states))
             pieces, end = [], len(word)
             while end:
-                pieces.append(word[states[end][1]:end])
-                end = states[end][1]
+                pieces.append(states[end][1])
+                end -= len(pieces[-1])
             yield word, [i for piece in reversed(pieces) for i in self.piece_ids(piece)]
-            before = word
+            previous = word
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
@@ -133,13 +190,13 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as consecutive 32-bit numbers."""
-        words = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [self.model.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = set().union(*words)
         for word, ids in self.model.encode_words(new):
-            self.known[word] = np.array(ids, np.int32).tobytes()
+            self.known[word] = array("i", ids).tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
