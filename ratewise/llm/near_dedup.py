@@ -10,20 +10,20 @@ full shingle sets.  A bucket is never expanded into all pairs: its members are
 first compared with one of them, the pivot, and again with another pivot where
 they are still apart.  Only members that are then not yet connected are paired
 with each other, so no link between components is lost.  Most of those pairs
-just share a passage; one bit of each signature value, compared inside the
-join, tells them from similar texts.
+just share a passage; a few bits of each signature value, compared inside the
+join, tell them from similar texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -34,8 +34,10 @@ from ratewise.session import checkpointed
 PERMUTATIONS, ROWS_PER_BAND = 80, 5
 BANDS = 2 * PERMUTATIONS // ROWS_PER_BAND
 PIVOT_ROUNDS = 2
-# The sketch holds one bit of each signature value.  Sets with similarity s agree
-# in (1 + s) / 2 of them; six standard deviations less are allowed.
+# The sketch holds some bits of each signature value, the first bits of all values
+# first.  Sets with similarity s agree in s of the values, and by chance in one of
+# 2 ** SKETCH_BITS others; six standard deviations less are allowed.
+SKETCH_BITS = 6
 SKETCH_LONGS = -(-2 * PERMUTATIONS // 64)
 SKETCH_DEVIATIONS = 6
 BLOCK = 8192
@@ -101,9 +103,10 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def sketch(values: np.ndarray) -> np.ndarray:
-    """One bit of each signature value, packed into longs."""
-    bits = np.zeros(64 * SKETCH_LONGS, bool)
-    bits[:len(values)] = mixed(values * _weights[0]) >> np.uint64(63)
+    """``SKETCH_BITS`` bits of each signature value, packed into longs."""
+    bits = np.zeros((SKETCH_BITS, 64 * SKETCH_LONGS), bool)
+    places = np.arange(63, 63 - SKETCH_BITS, -1, dtype=np.uint64)
+    bits[:, :len(values)] = (mixed(values * _weights[0]) >> places[:, None]) & np.uint64(1)
     return np.packbits(bits).view(np.int64)
 
 
@@ -149,12 +152,13 @@ def _close_in_size(n: str, m: str, percent: int):
 
 
 def _alike(a: str, b: str, percent: int):
-    """Sketches of similar sets agree in so many bits, but for a chance of one in a billion."""
-    values, share = 2 * PERMUTATIONS, (1 + percent / 100) / 2
+    """Sketches of similar sets agree in so many values, but for a chance of one in a billion."""
+    values, similar = 2 * PERMUTATIONS, percent / 100
+    share = similar + (1 - similar) / 2**SKETCH_BITS
     most = values * (1 - share) + SKETCH_DEVIATIONS * math.sqrt(values * share * (1 - share))
-    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_LONGS)),
-                 F.lit(0))
-    return differ <= math.ceil(most)
+    bits = [F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(SKETCH_BITS * SKETCH_LONGS)]
+    differ = [F.bit_count(reduce(Column.bitwiseOR, bits[i::SKETCH_LONGS])) for i in range(SKETCH_LONGS)]
+    return sum(differ, F.lit(0)) <= math.ceil(most)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
