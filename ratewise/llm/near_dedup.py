@@ -9,9 +9,12 @@ Texts that share a band are candidates, and candidates are confirmed on their
 full shingle sets.  A bucket is never expanded into all pairs: its members are
 first compared with one of them, the pivot, and again with another pivot where
 they are still apart.  Only members that are then not yet connected are paired
-with each other, so no link between components is lost.  Most of those pairs
-just share a passage; a few bits of each signature value, compared inside the
-join, tell them from similar texts.
+with each other, so no link between components is lost.
+
+Most texts that stay apart just share a passage.  A text linked with one of
+another component has most of its shingles in common with it, so those with too
+many shingles of their own take no part in these comparisons.  A few bits of
+each signature value, compared inside the join, tell the rest apart.
 """
 
 from __future__ import annotations
@@ -142,8 +145,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     shared = F.size(F.array_intersect("left", "right"))
     joined = pairs.join(right, "b").join(left, "a").select(
         "a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    return joined.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select(
-        "a", "b")
+    return joined.where(_enough_in_common(F.col("shared"), F.col("sizes"), percent)).select("a", "b")
 
 
 def _close_in_size(n: str, m: str, percent: int):
@@ -151,6 +153,11 @@ def _close_in_size(n: str, m: str, percent: int):
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
+def _enough_in_common(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with these sizes, added up, are similar if they share so many shingles."""
+    return shared * 100 >= (sizes - shared) * percent
+
+
 def _alike(a: str, b: str, percent: int):
     """Sketches of similar sets agree in so many values, but for a chance of one in a billion."""
     values, similar = 2 * PERMUTATIONS, percent / 100
@@ -201,19 +208,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = members.select("band", "doc_id", "n_shingles").join(
         classes.select("doc_id", "sketch"), "doc_id")
     for turn in range(PIVOT_ROUNDS):
-        apart = _still_apart(members, components)
+        apart = _linkable(_still_apart(members, components), sets, percent)
         if apart.isEmpty():
             break
         if turn < PIVOT_ROUNDS - 1:
             order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles", "component_id",
-                             "sketch")
+                             "sketch", "common")
             other = apart.groupBy("band").agg(F.min(order).alias("other")).select("band", "other.*")
         else:
             other = apart
         other = other.select("band", *[F.col(c).alias(f"other_{c}") for c in
-                                       ("doc_id", "n_shingles", "component_id", "sketch")])
+                                       ("doc_id", "n_shingles", "component_id", "sketch", "common")])
         met = (apart.join(other, "band")
                .where((F.col("component_id") != F.col("other_component_id"))
+                      & _enough_in_common(F.least("common", "other_common"), F.col("n_shingles")
+                                          + F.col("other_n_shingles"), percent)
                       & _close_in_size("n_shingles", "other_n_shingles", percent)
                       & _alike("sketch", "other_sketch", percent))
                .select(F.least("doc_id", "other_doc_id").alias("a"),
@@ -244,6 +253,24 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return checkpointed(placed.join(several, "band", "left_semi"), "apart")
 
 
+def _linkable(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``apart`` that can have a link to another component.
+
+    ``common`` counts the shingles of a text that other components have too:
+    no text of another component shares more.
+    """
+    owners = apart.select(F.col("doc_id").alias("id"), "component_id").distinct()
+    shingles = sets.join(owners, "id").select("id", "component_id", F.explode("shingles").alias("shingle"))
+    common = checkpointed(
+        shingles.groupBy("shingle").agg(F.min("component_id").alias("least"),
+                                        F.max("component_id").alias("most"))
+        .where("least < most").select("shingle"), "common-shingles")
+    counts = (shingles.join(small_side(common), "shingle")
+              .groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("common")))
+    able = counts.join(apart, "doc_id").where(F.col("common") * 100 >= F.col("n_shingles") * percent)
+    return checkpointed(able, "linkable")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns as they were.
 
