@@ -13,8 +13,9 @@ with each other, so no link between components is lost.
 
 Most texts that stay apart just share a passage.  A text linked with one of
 another component has most of its shingles in common with it, so those with too
-many shingles of their own take no part in these comparisons.  A few bits of
-each signature value, compared inside the join, tell the rest apart.
+many shingles of their own take no part in these comparisons.  The rest are
+told apart inside the join, by a few bits of each signature value and by the
+parities of their shingles.
 """
 
 from __future__ import annotations
@@ -40,9 +41,12 @@ PIVOT_ROUNDS = 2
 # The sketch holds some bits of each signature value, the first bits of all values
 # first.  Sets with similarity s agree in s of the values, and by chance in one of
 # 2 ** SKETCH_BITS others; six standard deviations less are allowed.
-SKETCH_BITS = 6
+SKETCH_BITS = 3
 SKETCH_LONGS = -(-2 * PERMUTATIONS // 64)
 SKETCH_DEVIATIONS = 6
+# Each shingle flips one of so many bits: two sets differ in at least as many
+# shingles as bits.
+PARITY_BITS = 512
 BLOCK = 8192
 KNOWN_WORDS = 1_000_000
 
@@ -113,6 +117,12 @@ def sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each group of hashes whether it holds an odd number of shingles, packed into longs."""
+    groups = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(groups, minlength=PARITY_BITS) & 1).astype(bool)).view(np.int64)
+
+
 def _each_text(batches: Iterator[pa.RecordBatch], words: int):
     hashes = WordHashes()
     for batch in batches:
@@ -128,8 +138,9 @@ def signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         yield pa.record_batch(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
              pa.array([None if v is None else band_keys(v) for v in values], longs),
-             pa.array([None if v is None else sketch(v) for v in values], longs)],
-            ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+             pa.array([None if v is None else sketch(v) for v in values], longs),
+             pa.array([parities(s) if len(s) else None for s in sets], longs)],
+            ["doc_id", "n_shingles", "set_key", "bands", "sketch", "parities"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -158,6 +169,12 @@ def _enough_in_common(shared: Column, sizes: Column, percent: int) -> Column:
     return shared * 100 >= (sizes - shared) * percent
 
 
+def _few_differences(a: str, b: str, sizes: Column, percent: int) -> Column:
+    """Similar sets with these sizes, added up, never differ in more parities."""
+    differ = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_BITS // 64)]
+    return sum(differ, F.lit(0)) * (100 + percent) <= sizes * (100 - percent)
+
+
 def _alike(a: str, b: str, percent: int):
     """Sketches of similar sets agree in so many values, but for a chance of one in a billion."""
     values, similar = 2 * PERMUTATIONS, percent / 100
@@ -181,12 +198,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select("doc_id", F.encode(whole_text(), "UTF-8").alias("text"))
     described = checkpointed(texts.mapInArrow(
         partial(signatures, words=words),
-        "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"),
+        "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>, "
+        "parities array<long>"),
         "signatures")
 
     linked = described.where("doc_id is not null and n_shingles > 0")
     classes = linked.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"), F.count("*").alias("rows"))
+        F.min(F.struct("doc_id", "n_shingles", "bands", "sketch", "parities")).alias("first"),
+        F.count("*").alias("rows"))
     classes = checkpointed(classes.select("set_key", "first.*", "rows"), "shingle-classes")
 
     entries = classes.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
@@ -206,24 +225,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     components = checkpointed(connected_components(links), "components")
 
     members = members.select("band", "doc_id", "n_shingles").join(
-        classes.select("doc_id", "sketch"), "doc_id")
+        classes.select("doc_id", "sketch", "parities"), "doc_id")
+    compared = ["doc_id", "n_shingles", "component_id", "common", "sketch", "parities"]
     for turn in range(PIVOT_ROUNDS):
         apart = _linkable(_still_apart(members, components), sets, percent)
         if apart.isEmpty():
             break
         if turn < PIVOT_ROUNDS - 1:
-            order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles", "component_id",
-                             "sketch", "common")
+            order = F.struct(F.xxhash64("doc_id").alias("order"), *compared)
             other = apart.groupBy("band").agg(F.min(order).alias("other")).select("band", "other.*")
+            once = F.lit(True)
         else:
             other = apart
-        other = other.select("band", *[F.col(c).alias(f"other_{c}") for c in
-                                       ("doc_id", "n_shingles", "component_id", "sketch", "common")])
+            once = F.col("doc_id") < F.col("other_doc_id")
+        other = other.select("band", *[F.col(c).alias(f"other_{c}") for c in compared])
         met = (apart.join(other, "band")
-               .where((F.col("component_id") != F.col("other_component_id"))
+               .where(once & (F.col("component_id") != F.col("other_component_id"))
                       & _enough_in_common(F.least("common", "other_common"), F.col("n_shingles")
                                           + F.col("other_n_shingles"), percent)
                       & _close_in_size("n_shingles", "other_n_shingles", percent)
+                      & _few_differences("parities", "other_parities", F.col("n_shingles")
+                                         + F.col("other_n_shingles"), percent)
                       & _alike("sketch", "other_sketch", percent))
                .select(F.least("doc_id", "other_doc_id").alias("a"),
                        F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
@@ -235,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             components = checkpointed(connected_components(links), "components")
 
     copies = classes.where("rows > 1").select("set_key", F.col("doc_id").alias("class_id"))
-    whole = (described.drop("bands", "sketch").join(copies, "set_key", "left")
+    whole = (described.drop("bands", "sketch", "parities").join(copies, "set_key", "left")
              .withColumn("class_id", F.coalesce("class_id", "doc_id"))
              .join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id"))
