@@ -7,7 +7,8 @@ and a passage of a longer one equals a window of its template.  Windows are
 compared by 32 bands of one minimum each: two windows that share a quarter of
 their shingles meet in a band but for a chance of one in ten thousand.  A
 template found this way is reported if the text holds four fifths of its
-five-word shingles.
+five-word shingles.  A template of fewer words is one shingle of its own length,
+which the text must hold.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ NOT_WORD = r"[^a-z0-9.]+|\.(?![a-z0-9])"
 
 # Notices as their licenses word them.
 TEMPLATES = {
+    "All rights reserved": "All rights reserved.",
     "MIT": "Released under the MIT License.",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
                 "software and associated documentation files",
@@ -65,11 +67,21 @@ def telling_words(templates: dict[str, str], percent: int) -> list[str]:
     return sorted(found)
 
 
-def shingle_hashes(words: str) -> Column:
-    """Hashes of the five-word shingles in order; a shorter text is one shingle."""
-    last = F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
+def shingle_hashes(words: str, length: int = SHINGLE_WORDS) -> Column:
+    """Hashes of the shingles of ``length`` words in order; a shorter text is one shingle."""
+    last = F.greatest(F.size(words) - length, F.lit(0))
     return F.transform(F.sequence(F.lit(1), last + 1),
-                       lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+                       lambda i: F.xxhash64(F.slice(words, i, length)))
+
+
+def short_shingles(words: str, templates: list[str]) -> Column:
+    """The distinct hashes of those of the text's shingles that equal a template of under five words."""
+    found = F.array().cast("array<bigint>")
+    short = [t for t in map(template_words, templates) if len(t) < SHINGLE_WORDS]
+    for length in sorted({len(t) for t in short}):
+        known = F.array(*[F.xxhash64(F.array(*map(F.lit, t))) for t in short if len(t) == length])
+        found = F.concat(found, F.array_intersect(shingle_hashes(words, length), known))
+    return found
 
 
 def window_bands(shingles: str, stride: int) -> Column:
@@ -95,7 +107,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
     known = spark.createDataFrame(list(templates.items()), "license string, text string").select(
         "license", words.alias("words")).withColumn("shingles", shingle_hashes("words"))
     known = known.select("license", F.array_distinct("shingles").alias("template"),
-                         window_bands("shingles", 1).alias("bands"))
+                         F.when(F.size("words") < SHINGLE_WORDS, F.col("shingles"))
+                         .otherwise(window_bands("shingles", 1)).alias("bands"))
     keys = known.select("license", "template", F.explode("bands").alias("band"))
 
     lower = F.lower(whole_text())
@@ -104,11 +117,13 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
         any_word = any_word | lower.contains(word)
     texts = docs.where(any_word).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     texts = texts.select("doc_id", "row", words.alias("words")).where(F.size("words") > 0)
-    texts = checkpointed(texts.select("doc_id", "row", shingle_hashes("words").alias("shingles")),
+    texts = checkpointed(texts.select("doc_id", "row", shingle_hashes("words").alias("shingles"),
+                                      short_shingles("words", list(templates.values())).alias("short")),
                          "license-shingles")
-    met = (texts.select("row", F.explode(window_bands("shingles", STRIDE)).alias("band"))
+    bands = F.concat(window_bands("shingles", STRIDE), "short")
+    met = (texts.select("row", F.explode(bands).alias("band"))
            .join(small_side(keys.select("license", "band")), "band").select("row", "license").distinct())
-    share = F.size(F.array_intersect("template", "shingles")) / F.size("template")
+    share = F.size(F.array_intersect("template", F.concat("shingles", "short"))) / F.size("template")
     return (texts.join(met, "row").join(small_side(known.select("license", "template")), "license")
             .select("doc_id", "license", share.alias("share")).where(F.col("share") * 100 >= percent))
 
