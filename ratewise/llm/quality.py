@@ -22,6 +22,11 @@ from ratewise.llm.corpus import read_documents, whole_text
 
 SYMBOLS = b"#$%&*|<>{}[]^~_=+@\\"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+# In UTF-8: all but the first byte of a character, all bytes of characters outside
+# ASCII, and first bytes of letters in scripts that mostly don't part words by spaces.
+FURTHER = bytes(range(0x80, 0xC0))
+NOT_ASCII = bytes(range(0x80, 0x100))
+UNSPACED = bytes([0xE0, 0xE1, *range(0xE3, 0xEA)])
 RULES = 9
 # The rules are meant to object to no more than this share of good texts; without
 # a limit, a kind of bad text that only few rules catch would pass for good.
@@ -35,21 +40,28 @@ STEPS = 8
 
 
 def traits(text: bytes) -> dict[str, float]:
-    """What the rules judge, each as a rate, so that long and short texts compare."""
+    """What the rules judge, each as a rate, so that long and short texts compare.
+
+    Sizes are in characters.  Where words aren't parted by spaces, two
+    characters count as a word.  Word length leaves out characters beyond ASCII:
+    how long words usually are differs between scripts, and keys, addresses and
+    the like are in ASCII.
+    """
     words = text.split()
-    size, count = max(1, len(text)), max(1, len(words))
+    size, count = max(1, len(text.translate(None, FURTHER))), max(1, len(words))
+    spoken = max(count, (len(text) - len(text.translate(None, UNSPACED))) / 2)
     sentences = [s.strip() for s in text.replace(b"!", b".").split(b".")]
     sentences = [s for s in sentences if s]
     return {
-        "symbols": 1 - len(text.translate(None, SYMBOLS)) / size,
-        "symbol_runs": sum(text.count(2 * SYMBOLS[i:i + 1]) for i in range(len(SYMBOLS))) / count,
+        "symbols": (len(text) - len(text.translate(None, SYMBOLS))) / size,
+        "symbol_runs": sum(text.count(2 * SYMBOLS[i:i + 1]) for i in range(len(SYMBOLS))) / spoken,
         "lone_symbols": sum(w in SYMBOLS for w in words) / count,
-        "capitals": 1 - len(text.translate(None, CAPITALS)) / size,
-        "shouts": text.count(b"!") / count,
+        "capitals": (len(text) - len(text.translate(None, CAPITALS))) / size,
+        "shouts": text.count(b"!") / spoken,
         "variety": len(set(words)) / count ** 0.5,
         "repeats": sum(a == b for a, b in zip(words, words[1:])) / count,
         "same_sentences": 1 - len(set(sentences)) / max(1, len(sentences)),
-        "word_length": size / count,
+        "word_length": len(text.translate(None, NOT_ASCII)) / spoken,
         "words": len(words),
     }
 
