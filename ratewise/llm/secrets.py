@@ -1,7 +1,7 @@
 """Secrets in text: known forms, and strings that pass for random.
 
 Assignments, access keys and long hexadecimal numbers are found by pattern.
-Other long tokens that mix letters and digits are tested for randomness in the
+Other long tokens with letters are tested for randomness in the
 alphabet they seem to be written in: are its characters equally frequent, do
 values change sides of the middle as often as they should, and do neighbours
 correlate?  The tokens that clearly fail are ordinary ones.  How clearly is
@@ -23,13 +23,15 @@ ASSIGN_CHARS = 12
 # Runs are matched whole, so a least length in the pattern finds the same ones.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-TOKEN = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
+BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 ALPHABETS = [(r"^[0-9a-f]+$", "0123456789abcdef"), (r"^[0-9A-F]+$", "0123456789ABCDEF"),
              (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
-             (r".", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_")]
+             (r"^[0-9A-Za-z]+$", BASE62), (r"^[0-9A-Za-z+/]+$", BASE62 + "+/"),
+             (r"^[0-9A-Za-z_-]+$", BASE62 + "-_"), (r".", BASE62 + "+/-_")]
 FALSE_REJECTIONS = 0.05
 P_STEPS = 1000
 
@@ -68,13 +70,26 @@ def upper_tail(z: Column) -> Column:
 
 
 def randomness(value: str = "value") -> Column:
-    """The combined p-value of three tests of a token against its inferred alphabet."""
-    token, n = F.col(value), F.length(value).cast("double")
+    """The combined p-value of three tests of a token against its inferred alphabet.
+
+    The alphabet and the characters' places in it are bound to lambda variables,
+    so that they are worked out once a token and not once a character.
+    """
+    token = F.col(value)
     alphabet = F.lit(ALPHABETS[-1][1])
     for pattern, letters in reversed(ALPHABETS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    size = F.length(alphabet).cast("double")
-    places = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c).cast("double"))
+
+    def tested(letters: Column) -> Column:
+        places = F.transform(F.split(token, ""), lambda c: F.instr(letters, c).cast("double"))
+        return F.transform(F.array(places), lambda p: combined_chance(p, F.length(letters).cast("double")))[0]
+
+    return F.transform(F.array(alphabet), tested)[0]
+
+
+def combined_chance(places: Column, size: Column) -> Column:
+    """The p-value for places, from 1, in an alphabet of ``size`` characters."""
+    n = F.size(places).cast("double")
 
     def total(array: Column) -> Column:
         return F.aggregate(array, F.lit(0.0), lambda a, x: a + x)
