@@ -13,7 +13,8 @@ covers goes.
    equal rank share that many bytes, and all but the first are repeats.
 3. Merging: where an anchor occurs in other shards too, the strings around it
    that are still the first of their shard are looked up, by binary search,
-   among those of the shards before.
+   among those of the shards before.  Where an anchor has very many such
+   strings, Spark finds the first place of each by its hash instead.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import read_documents, whole_text
+from ratewise.llm.corpus import read_documents, small_side, whole_text
 from ratewise.llm.near_dedup import mixed
 from ratewise.session import checkpointed
 
@@ -38,7 +39,7 @@ STEP = 1 << 20
 PLACE_BITS = 21
 SHARD_BYTES = (1 << PLACE_BITS) - 1
 MERGE_ROWS = 2048
-# A hash that occurs more often has its text dealt to several tasks.
+# A hash that occurs more often has its text, and the strings around it, dealt to several tasks.
 HOT_ANCHORS = 20_000
 
 ANCHOR_COLUMNS = "hash long, doc_id long, place long"
@@ -279,6 +280,25 @@ def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, seen_at = seen[order], seen_at[order]
 
 
+def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string around the anchors, as a hash, with its document and place."""
+    for batch in batches:
+        for rows in (batch.slice(i, MERGE_ROWS) for i in range(0, batch.num_rows, MERGE_ROWS)):
+            strings, places, _ = _strings(rows)
+            yield pa.record_batch([strings.view(np.int64), places[:, 0], places[:, 1]],
+                                  ["string", "doc_id", "start"])
+
+
+def merge_strings(rows: DataFrame) -> DataFrame:
+    """What ``merge_shards`` finds, with no task that holds all strings around an anchor."""
+    strings = rows.mapInArrow(string_rows, "string long, doc_id long, start long")
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = first.where("first != last").select("string", "first")
+    return strings.join(first, "string").where(place != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -316,8 +336,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = checkpointed(parts.repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
                          .mapInArrow(search_shards, FOUND_COLUMNS), "repeats")
     others = found.where("hash is not null").select("hash", "doc_id", "start", "data")
-    merged = others.repartition("hash").sortWithinPartitions("hash", "doc_id", "start").mapInArrow(
+    # At most one row for every HOT_ANCHORS of ``others``.
+    hot = small_side(others.groupBy("hash").count().where(F.col("count") > HOT_ANCHORS).select("hash"))
+    merged = others.join(hot, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash", "doc_id", "start").mapInArrow(
         merge_shards, "doc_id long, start long, stop long")
+    merged = merged.union(merge_strings(others.join(hot, "hash", "left_semi")))
     spans = found.where("hash is null").select("doc_id", "start", "stop").union(merged)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
