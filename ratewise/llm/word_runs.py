@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -163,10 +164,10 @@ def runs_of_text(text: bytes, least_periods: int, least_words: int) -> tuple[int
     """Number of words, runs, and the text with each run cut down to its first period."""
     catcher, numbers = RunCatcher(least_periods, least_words), {}
     for words in portions(text):
-        numbers.update(zip(words, range(len(numbers), len(numbers) + len(words))))
+        numbers.update(zip(set(words).difference(numbers), count(len(numbers))))
         catcher.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    runs, count = catcher.runs(), len(catcher.words)
-    kept = np.ones(count, bool)
+    runs = catcher.runs()
+    kept = np.ones(len(catcher.words), bool)
     for start, length, period in runs.tolist():
         kept[start + period:start + length] = False
     left, place = [], 0
@@ -174,7 +175,7 @@ def runs_of_text(text: bytes, least_periods: int, least_words: int) -> tuple[int
         here = kept[place:place + len(words)]
         left += words if here.all() else [words[i] for i in np.flatnonzero(here)]
         place += len(words)
-    return count, runs, b" ".join(left)
+    return len(kept), runs, b" ".join(left)
 
 
 def _searched(batches: Iterator[pa.RecordBatch], least_periods: int,
