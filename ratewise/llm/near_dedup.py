@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.corpus import drop_ids, read_documents, small_side, whole_text
+from ratewise.llm.corpus import drop_ids, read_documents, small_batches, small_side, whole_text
 from ratewise.session import checkpointed
 
 PERMUTATIONS, ROWS_PER_BAND = 80, 5
@@ -48,7 +48,7 @@ SKETCH_DEVIATIONS = 6
 # shingles as bits.
 PARITY_BITS = 512
 BLOCK = 8192
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 150_000
 
 _random = np.random.default_rng(20)
 _factors = _random.integers(0, 2**32, PERMUTATIONS, np.uint32) | np.uint32(1)
@@ -125,7 +125,7 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 def _each_text(batches: Iterator[pa.RecordBatch], words: int):
     hashes = WordHashes()
-    for batch in batches:
+    for batch in small_batches(batches):
         yield batch["doc_id"], [shingle_set(t.as_buffer().to_pybytes(), words, hashes)
                                 for t in batch["text"]]
 

@@ -28,9 +28,10 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from ratewise.llm.corpus import read_documents, whole_text
 
 MARK = "▁"
-KNOWN_WORDS = 500_000
-KNOWN_PAIRS = 1_000_000
-TEXT_CHARS = 2_000_000
+# What an encoder remembers at most: some tens of megabytes.
+KNOWN_WORDS = 150_000
+KNOWN_PAIRS = 250_000
+TEXT_CHARS = 1_000_000
 UNKNOWN_PENALTY = 10.0
 
 

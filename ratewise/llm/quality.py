@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import read_documents, whole_text
+from ratewise.llm.corpus import read_documents, small_batches, small_side, whole_text
+from ratewise.session import checkpointed
 
 SYMBOLS = b"#$%&*|<>{}[]^~_=+@\\"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -132,13 +133,13 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         yield pa.record_batch([pa.array([vote_pattern(t) for t in _texts(batch)], pa.int64())],
                               ["pattern"])
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = _texts(batch)
         yield pa.record_batch([pa.array([vote_pattern(t) for t in texts], pa.int64()),
                                pa.array([features(t).tobytes() for t in texts], pa.binary())],
@@ -146,11 +147,10 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         scores = [1 / (1 + np.exp(-float(np.clip(features(t) @ weights[:-1] + weights[-1], -30, 30))))
                   if t.strip() else 0.0 for t in _texts(batch)]
-        kept = batch.drop_columns(["text"]) if "text" in batch.schema.names else batch
-        yield kept.append_column("quality", pa.array(scores, pa.float64()))
+        yield batch.drop_columns(["text"]).append_column("quality", pa.array(scores, pa.float64()))
 
 
 def train(docs: DataFrame) -> np.ndarray:
@@ -165,8 +165,8 @@ def train(docs: DataFrame) -> np.ndarray:
     good = dict(zip(patterns.tolist(), learn_from_agreement(patterns, counts)))
     share = min(1.0, SAMPLE_ROWS / counts.sum())
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000))
-    sample = texts.where(chosen).select("text").limit(SAMPLE_ROWS).mapInArrow(
-        _sampled, "pattern long, features binary").collect()
+    sample = texts.where(chosen).select("text").mapInArrow(
+        _sampled, "pattern long, features binary").limit(SAMPLE_ROWS).collect()
     if not sample:
         return np.zeros(FEATURES + 1)
     vectors = np.stack([np.frombuffer(r["features"], np.float32) for r in sample])
@@ -184,13 +184,17 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``least`` or more, with their columns."""
-    row = F.struct(*docs.columns).alias("row")
-    scored = docs.select(row, F.encode(whole_text(), "UTF-8").alias("text")).mapInArrow(
-        partial(_scored, weights=train(docs)),
-        f"row {docs.select(row).schema['row'].dataType.simpleString()}, quality double")
-    return scored.where(F.col("quality") >= least).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns])
+    """The rows of ``docs`` whose text scores ``least`` or more, with their columns.
+
+    Only texts go through Python workers.  Those rejected come back as digests, by which
+    Spark drops their rows; so equal texts share their fate, whatever their ids.  A null
+    text, or one without words, goes; an empty table stays empty.
+    """
+    digest = F.unhex(F.md5(whole_text()))
+    scored = docs.select(digest.alias("digest"), F.encode(whole_text(), "UTF-8").alias("text")).mapInArrow(
+        partial(_scored, weights=train(docs)), "digest binary, quality double")
+    rejected = checkpointed(scored.where(F.col("quality") < least).select("digest").distinct(), "rejected")
+    return docs.join(small_side(rejected), digest == rejected["digest"], "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
