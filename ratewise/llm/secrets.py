@@ -23,8 +23,9 @@ ASSIGN_CHARS = 12
 # Runs are matched whole, so a least length in the pattern finds the same ones.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-TOKEN = r"(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
+RANDOM = KINDS.index("random")
 
 BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 ALPHABETS = [(r"^[0-9a-f]+$", "0123456789abcdef"), (r"^[0-9A-F]+$", "0123456789ABCDEF"),
@@ -36,31 +37,39 @@ FALSE_REJECTIONS = 0.05
 P_STEPS = 1000
 
 
-def found_spans(text: Column, pattern: str, kind: int, value_chars: int = 0) -> Column:
-    """``start, kind, end, value`` of the pattern's matches, in code points.
+def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
+    """Each match of the pattern with the gap before it, both as numbers of code points.
 
-    What lies between matches, and the matches themselves, add up to positions.
-    With ``value_chars``, matches whose second group is shorter are left out.
+    ``value`` is the match itself or one group of it.
     """
-    regex = F.lit(pattern)
-    group = F.lit(2 if value_chars else 0)
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, regex, group).alias("value"))
-    kind_of = "struct<start:int,kind:int,end:int,value:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind_of}>").alias("spans"))
-
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        part["value"].alias("value")).cast(kind_of)
-        wanted = part["match"].isNotNull() & (F.length(part["value"]) >= value_chars)
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    none = F.array().cast(f"array<{kind_of}>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
+    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+                         F.split(text, pattern, -1).alias("gap"))
+    listed = F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("place"), F.length(p["gap"]).alias("gap"),
+        F.length(p["match"]).alias("size"), p["value"].alias("value")))
+    return F.when(text.rlike(pattern), listed).otherwise(F.filter(listed, lambda p: F.lit(False)))
+
+
+def located(found: DataFrame) -> DataFrame:
+    """``row, kind, start, end, value`` of the matches that count, in code points.
+
+    Gaps and matches up to a place add up to its position.  Tokens that overlap a
+    known form are left out: of the known forms that start before a token's end,
+    none may end after its start.
+    """
+    upto = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (found.select("row", F.explode("matches").alias("match")).select("row", "match.*")
+             .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto).cast("int"))
+             .withColumn("start", F.col("end") - F.col("size")))
+    known = F.col("kind") != RANDOM
+    spans = spans.where((F.col("kind") > 0) | (F.length("value") >= ASSIGN_CHARS)).where(
+        known | F.col("value").rlike("[A-Za-z]"))
+    before = (Window.partitionBy("row").orderBy(F.when(known, F.col("start")).otherwise(F.col("end")), known)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("covered", F.max(F.when(known, F.col("end"))).over(before))
+            .where(known | F.col("covered").isNull() | (F.col("covered") <= F.col("start")))
+            .select("row", "kind", "start", "end", F.when(~known, F.col("value")).alias("value")))
 
 
 def upper_tail(z: Column) -> Column:
@@ -131,7 +140,7 @@ def rejection_limits(tokens: DataFrame) -> DataFrame:
             .groupBy("length_class").agg(F.max("step").alias("limit")))
 
 
-def _listed(spans: str) -> Column:
+def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.concat_ws(",", F.transform(F.array_sort(spans), lambda s: F.concat_ws(
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))))
@@ -143,35 +152,34 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``n_assign, n_access, n_hex`` count the known forms; ``spans`` lists
     ``kind:start:end`` of these and of random tokens that overlap none of them;
     ``base_sha256`` is a digest of the list without the random ones.  Positions
-    are code points.  A null text is empty; other columns are ignored.
+    are code points.  A null text is empty, repeated rows are judged one by one,
+    other columns are ignored, and an empty table gives an empty result.  The work
+    grows with the length of a text, however many matches it has.
     """
     text = F.col("__text")
-    found = docs.select("doc_id", whole_text().alias("__text")).select(
-        "doc_id", F.concat(found_spans(text, ASSIGN, 0, ASSIGN_CHARS), found_spans(text, ACCESS, 1),
-                           found_spans(text, HEX, 2)).alias("base"),
-        found_spans(text, TOKEN, 3).alias("tokens"), F.monotonically_increasing_id().alias("row"))
-    free = F.filter("tokens", lambda t: ~F.exists(
-        "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    found = checkpointed(found.withColumn("tokens", free), "secret-spans")
-
-    tokens = found.where(F.size("tokens") > 0).select("row", F.explode("tokens").alias("token"),
-                                                      F.col("token.value").alias("value"))
+    found = checkpointed(docs.select("doc_id", whole_text().alias("__text")).select(
+        "doc_id", F.concat(matches(text, ASSIGN, 0, 2), matches(text, ACCESS, 1), matches(text, HEX, 2),
+                           matches(text, TOKEN, RANDOM)).alias("matches"),
+        F.monotonically_increasing_id().alias("row")), "secret-matches")
+    spans = checkpointed(located(found), "secret-spans")
+
+    tokens = spans.where(F.col("kind") == RANDOM)
     tokens = tokens.withColumn("length_class", F.floor(F.log2(F.length("value"))).cast("int")).withColumn(
         "step", F.least(F.floor(randomness() * P_STEPS), F.lit(P_STEPS - 1)).cast("int"))
-    tokens = checkpointed(tokens, "tested-tokens")
+    tokens = checkpointed(tokens.drop("value"), "tested-tokens")
     limits = rejection_limits(tokens)
     random = (tokens.join(small_side(limits), "length_class", "left")
-              .where(F.col("limit").isNull() | (F.col("step") > F.col("limit")))
-              .groupBy("row").agg(F.collect_list("token").alias("random")))
-    whole = found.join(small_side(random), "row", "left")
-    every = F.concat("base", F.coalesce("random", F.filter("base", lambda s: F.lit(False))))
-
-    def count(kind: int) -> Column:
-        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
-
-    return whole.withColumn("every", every).select(
-        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
-        F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("every").alias("spans"))
+              .where(F.col("limit").isNull() | (F.col("step") > F.col("limit"))))
+    columns = ["row", "kind", "start", "end"]
+    known = F.col("kind") != RANDOM
+    span = F.struct("start", "kind", "end")
+    listed = spans.where(known).select(*columns).union(random.select(*columns)).groupBy("row").agg(
+        *[F.count_if(F.col("kind") == i).alias(f"n_{name}") for i, name in enumerate(KINDS[:RANDOM])],
+        _listed(F.collect_list(F.when(known, span))).alias("base"), _listed(F.collect_list(span)).alias("spans"))
+    return found.select("doc_id", "row").join(listed, "row", "left").select(
+        "doc_id", *[F.coalesce(f"n_{name}", F.lit(0)).alias(f"n_{name}") for name in KINDS[:RANDOM]],
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
+        F.coalesce("spans", F.lit("")).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
