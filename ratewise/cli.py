@@ -48,6 +48,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--validation")
     p.add_argument("--output", required=True)
     p.add_argument("--method", default="network", choices=METHODS)
+    r = sub.add_parser("predict-raw", help="the whole job from raw JSON and CSV files")
+    r.add_argument("--input", required=True, help="folder of business.json, user.json, ..., train.csv")
+    r.add_argument("--score", required=True, help="file of pairs to predict")
+    r.add_argument("--output", required=True)
+    d = sub.add_parser("split", help="make training and validation rating files from reviews")
+    d.add_argument("--input", required=True)
+    d.add_argument("--output", required=True)
     i = sub.add_parser("ingest", help="clean one raw table and write it as Parquet")
     i.add_argument("--input", required=True)
     i.add_argument("--table", required=True)
@@ -65,6 +72,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "predict":
         from ratewise.sources.sinks import write_predictions
         write_predictions(predictions(spark, args.input, args.validation, args.method), args.output)
+    elif args.command == "predict-raw":
+        from ratewise.plans.raw_files import predict_raw_files
+        predict_raw_files(spark, args.input, args.score, args.output)
+    elif args.command == "split":
+        from ratewise.plans.rating_files import split_rating_files, write_rating_files
+        write_rating_files(split_rating_files(spark, args.input), args.output)
     elif args.command == "ingest":
         from ratewise.plans.ingest import ingest
         ingest(spark, args.input, args.table, args.output, args.format)

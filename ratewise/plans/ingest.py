@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.sources import schemas
+from ratewise.sources.sinks import replace_output
 from ratewise.sources.tables import checked, collapse_copies_wide, read_table
 
 
@@ -24,9 +25,8 @@ def clean_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parqu
 
 def ingest(spark: SparkSession, data_dir: str, name: str, out_path: str,
            fmt: str = "parquet") -> DataFrame:
-    """Clean table ``name`` and write it to ``out_path`` (overwriting a previous run)."""
-    df = clean_table(spark, data_dir, name, fmt)
-    df.write.mode("overwrite").parquet(out_path)
+    """Clean table ``name`` and write it to ``out_path``; a previous run's table moves aside."""
+    replace_output(spark, out_path, clean_table(spark, data_dir, name, fmt).write.parquet)
     return spark.read.schema(schemas.TABLES[name]).parquet(out_path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import parse_double, split_fields, strip_quotes
 from ratewise.operators.indexing import sequential_index
-from ratewise.sources.text import matrix_source
+from ratewise.sources.text import matrix_source, stored_lines
 
 WIDTH = 10
 SETS = {"train": ("train_x", "train_y"), "test": ("test_x", "test_y")}
@@ -79,6 +79,23 @@ def aligned(spark: SparkSession, data_dir: str, sets=("train", "test")) -> DataF
     return xs.join(ys, ["set", "position"], "inner")
 
 
+def rated_test_lines(spark: SparkSession, data_dir: str, file: str = "matrix_val.csv") -> DataFrame:
+    """position, features, label: the test feature lines with the ratings of a rating file, by position.
+
+    Header lines anywhere in the rating file don't count; different numbers of lines or a rating
+    that is missing or no number fail the job.
+    """
+    xs = sequential_index(feature_lines(spark, data_dir, ["test_x"]), order_by=["line_no"], index_col="position")
+    fields = split_fields("value", ",")
+    rated = stored_lines(spark, data_dir, file).where(~F.get(fields, F.lit(0)).eqNullSafe(F.lit("user_id")))
+    ys = sequential_index(rated.select("line_no", _number(F.get(fields, F.lit(2))).alias("label")),
+                          order_by=["line_no"], index_col="position")
+    nx, ny = xs.count(), ys.count()
+    if nx != ny:
+        raise ValueError(f"{nx} test feature lines but {ny} ratings in {file}")
+    return xs.select("position", "features").join(ys.select("position", "label"), "position")
+
+
 def align_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature line paired with the label line at the same position of its set."""
     return aligned(spark, data_dir).select("set", "position", "features", "label")

@@ -116,18 +116,22 @@ def predict_ratings_boosted_trees(spark: SparkSession, data_dir: str) -> DataFra
     return _output(gbt_scores(ten_feature_rows(spark, data_dir)))
 
 
-def compare_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE of the training mean, the network, boosted trees and item CF."""
+def scored_by_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Validation lines with the prediction of each method."""
     from ratewise.plans.item_cf import item_cf_predictions
     rows = ten_feature_rows(spark, data_dir)
     train_mean = rows.train.agg(F.avg("stars")).first()[0]
-    scored = {
+    return {
         "train_mean": rows.val.withColumn("prediction", F.lit(train_mean)),
         "neural_network": mlp_scores(rows),
         "boosted_trees": gbt_scores(rows),
         "item_cf": item_cf_predictions(spark, data_dir),
     }
-    return compare_models(scored).select("model", "rmse", "n")
+
+
+def compare_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of the training mean, the network, boosted trees and item CF."""
+    return compare_models(scored_by_model(spark, data_dir)).select("model", "rmse", "n")
 
 
 TUNING_VARIANTS = {
@@ -185,6 +189,15 @@ def evaluate_precomputed_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     return rmse(model.transform(test), label="label").select("rmse", "n")
 
 
+def evaluate_matrix_against_rating_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense network on the precomputed training lines; RMSE against the validation rating file."""
+    from ratewise.plans.matrix import WIDTH, aligned, rated_test_lines
+    train, names = array_features(checkpointed(aligned(spark, data_dir, ("train",))), "features", WIDTH)
+    test, _ = array_features(checkpointed(rated_test_lines(spark, data_dir)), "features", WIDTH)
+    model = MLPRegressor(names, "label", seed=SEED).fit(train)
+    return rmse(model.transform(test), label="label").select("n", "rmse")
+
+
 def evaluate_precomputed_matrix_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on the precomputed training lines; RMSE on the test lines."""
     train, test, names = _matrix_sets(spark, data_dir)

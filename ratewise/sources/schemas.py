@@ -90,6 +90,14 @@ MATRIX_LINES = T.StructType([
     T.StructField("value", _S),
 ])
 
+# Lines of several raw text files, stored in one table.
+FILE_LINES = T.StructType([
+    T.StructField("line_id", _L),
+    T.StructField("file", _S),
+    T.StructField("line_no", _L),
+    T.StructField("value", _S),
+])
+
 TABLES: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "reviewers": REVIEWERS,
@@ -99,6 +107,7 @@ TABLES: dict[str, T.StructType] = {
     "checkins": CHECKINS,
     "rating_pairs": RATING_PAIRS,
     "matrix_lines": MATRIX_LINES,
+    "file_lines": FILE_LINES,
 }
 
 # Fields without which a record cannot be used; a NULL fails the job.
@@ -112,6 +121,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "checkins": ("business_id",),
     "rating_pairs": ("user_id", "business_id", "stars", "split"),
     "matrix_lines": ("source", "line_no", "value"),
+    "file_lines": ("file", "line_no", "value"),
 }
 
 # The key that identifies a record; rows equal in it are delivered copies.

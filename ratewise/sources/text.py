@@ -43,26 +43,38 @@ def pair_lines(spark: SparkSession, data_dir: str, split: str | None = None,
     return parse_pair_lines(raw)
 
 
-def read_rating_file(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read a rating CSV file (user_id,business_id,stars) as pair lines.
+def parse_rating_lines(lines: DataFrame, split: str, rated: bool = True) -> DataFrame:
+    """Pair lines from the ``value`` of rating-file lines (user_id,business_id,stars).
 
     Fields are split at commas, quotes being ordinary characters; header lines
     are dropped by value anywhere in the file.  A file that is only scored may
-    lack the rating or leave it empty, and fields after the third are ignored.
+    lack the rating or leave it empty; with ``rated`` false whatever stands in its place
+    is ignored, as are fields after the third.
     """
     fields = split_fields("value", ",")
-    raw = spark.read.text(path).where("value <> ''").select(*[
+    raw = lines.where("value <> ''").select(*[
         F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(name)
         for i, name in enumerate(("user_id", "business_id", "stars"))])
     raw = drop_header_lines(raw)
+    stars = F.when(F.col("stars").isNull(), F.lit(None).cast("double")).otherwise(parse_double("stars", "rating"))
     return raw.select(
         required("user_id", "rating file: user_id is missing").alias("user_id"),
         required("business_id", "rating file: business_id is missing").alias("business_id"),
-        F.when(F.col("stars").isNull(), F.lit(None).cast("double"))
-         .otherwise(parse_double("stars", "rating")).alias("stars"),
+        (stars if rated else F.lit(None).cast("double")).alias("stars"),
         F.lit(split).alias("split"))
 
 
+def read_rating_file(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """The pair lines of a rating CSV file (see ``parse_rating_lines``)."""
+    return parse_rating_lines(spark.read.text(path), split)
+
+
+def stored_lines(spark: SparkSession, data_dir: str, file: str) -> DataFrame:
+    """``line_no, value`` of one file of the ``file_lines`` table; the scan reads no other file's lines."""
+    lines = read_table(spark, data_dir, "file_lines").where(F.col("file") == file)
+    return checked(lines, "file_lines").select("line_no", "value")
+
+
 def matrix_source(spark: SparkSession, data_dir: str, sources: list[str],
                   fmt: str = "parquet") -> DataFrame:
     """Raw precomputed-matrix lines of the given sources (train_x, test_y, ...)."""
