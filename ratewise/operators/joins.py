@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.session import checkpointed
+
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 DEFAULT_HOT_KEY_MIN_ROWS = 1_000_000
 
@@ -26,23 +28,27 @@ def hot_key_table(facts: DataFrame, key: str, min_rows: int) -> tuple[DataFrame,
     """Keys holding at least ``min_rows`` fact rows, and how many there are.
 
     There can be at most ``fact_rows / min_rows`` of them, so the table is
-    small enough to broadcast; it stays a DataFrame (never a driver list).
+    small enough to broadcast; it stays a DataFrame (never a driver list).  It is
+    stored, so that the facts are read for it once, however often it is joined.
     """
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") >= min_rows).select(key)
+    hot = checkpointed(counts.where(F.col("__n") >= min_rows).select(key), "hot-keys")
     return hot, hot.count()
 
 
 def skew_split_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    hot_key_min_rows: int = DEFAULT_HOT_KEY_MIN_ROWS) -> DataFrame:
+                    hot_key_min_rows: int = DEFAULT_HOT_KEY_MIN_ROWS,
+                    count_on: DataFrame | None = None) -> DataFrame:
     """Equi-join on ``key`` whose hot fact keys are joined by broadcast.
 
     The dimension must hold at most one row per key.  Facts of hot keys meet
     the (few) dimension rows of those keys in a broadcast join; all other
     facts take a shuffle join with the rest of the dimension.  The two parts
-    are disjoint, so their union is exactly the plain join.
+    are disjoint, so their union is exactly the plain join.  Hot keys are counted
+    on ``count_on`` if given: the raw lines of facts that earlier joins have widened, or
+    stored rows that stand for a stream.  A wrong guess costs time, not rows.
     """
-    hot, n_hot = hot_key_table(facts, key, hot_key_min_rows)
+    hot, n_hot = hot_key_table(facts if count_on is None else count_on, key, hot_key_min_rows)
     if n_hot == 0:
         return facts.join(dim, key, how)
     if n_hot > DEFAULT_BROADCAST_MAX_ROWS:
@@ -62,7 +68,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, dim_rows: int | None
                 missing_message: str | None = None,
                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
                 hot_key_min_rows: int = DEFAULT_HOT_KEY_MIN_ROWS,
-                found_column: str | None = None) -> DataFrame:
+                found_column: str | None = None, count_on: DataFrame | None = None) -> DataFrame:
     """Left join of every fact row to the one dimension row with its key.
 
     ``dim_rows`` is the counted size of ``dim`` (for example from the same
@@ -71,7 +77,8 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, dim_rows: int | None
     row per key, so there is no hot key and a plain shuffle join (which AQE
     may still turn into a broadcast at run time) is right.  With ``missing_message`` the job fails on the first fact
     whose key is absent; otherwise the dimension columns stay NULL and
-    ``found_column`` (if named) tells which rows matched.
+    ``found_column`` (if named) tells which rows matched.  ``count_on`` is where hot
+    keys are counted (see ``skew_split_join``).
     """
     marker = found_column or f"__found_{key}"
     d = dim.withColumn(marker, F.lit(True))
@@ -80,7 +87,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, dim_rows: int | None
     elif dim_rows <= broadcast_max_rows:
         joined = facts.join(F.broadcast(d), key, "left")
     else:
-        joined = skew_split_join(facts, d, key, "left", hot_key_min_rows)
+        joined = skew_split_join(facts, d, key, "left", hot_key_min_rows, count_on)
     if missing_message is not None:
         # The check rides on the key column itself, which every caller keeps,
         # so column pruning can never drop it.

@@ -236,27 +236,23 @@ def scaled_dimensions(spark: SparkSession, data_dir: str, materialize: bool = Tr
 
 # ----------------------------------------------------------------- pair rows
 
-def attach_pair_features(pairs: DataFrame, sd: ScaledDimensions,
-                         extra: list[str] | None = None, streaming: bool = False) -> DataFrame:
+def attach_pair_features(pairs: DataFrame, sd: ScaledDimensions, extra: list[str] | None = None,
+                         count_on: DataFrame | None = None) -> DataFrame:
     """Pair lines with f1..f10 (and ``extra`` business columns); fails on a miss.
 
-    On a stream the hot-key split (which counts the facts first) is not
-    available: small dimensions are broadcast, larger ones shuffle-joined.
+    Should a dimension be too large to broadcast, both lookups count their hot keys
+    on the raw lines, not on rows that the lookup before has joined.  A stream
+    can't be counted; ``count_on`` gives stored lines that stand for it.
     """
-    extra = extra or []
-    user_rows, business_rows = sd.user_rows, sd.business_rows
-    if streaming:
-        from ratewise.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
-        user_rows = user_rows if user_rows <= DEFAULT_BROADCAST_MAX_ROWS else None
-        business_rows = business_rows if business_rows <= DEFAULT_BROADCAST_MAX_ROWS else None
-    joined = lookup_join(pairs, sd.users, "user_id", user_rows, missing_message="unknown user")
+    counted = pairs if count_on is None else count_on
+    joined = lookup_join(pairs, sd.users, "user_id", sd.user_rows, missing_message="unknown user",
+                         count_on=counted)
     joined = joined.withColumn(
         "f9", fail_if(F.col("f9").isNull(),
                       F.concat(F.lit("user without a review: "), F.col("user_id")), F.col("f9")))
-    business = sd.business.select("business_id", *BUSINESS_SCALED, *extra)
-    joined = lookup_join(joined, business, "business_id", business_rows,
-                         missing_message="unknown business")
-    return joined
+    business = sd.business.select("business_id", *BUSINESS_SCALED, *(extra or []))
+    return lookup_join(joined, business, "business_id", sd.business_rows, missing_message="unknown business",
+                       count_on=counted)
 
 
 def pair_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

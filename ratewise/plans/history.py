@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewise.models.gbt import fit_gbt, predict_gbt
 from ratewise.operators.running import DEFAULT_ROWS_PER_RANGE, totals_before
 from ratewise.session import checkpointed
-from ratewise.sources.tables import load
+from ratewise.sources.tables import latest_per_key, load
 
 HISTORY_FEATURES = ["user_reviews", "user_mean_stars", "business_reviews", "business_mean_stars",
                     "user_tips", "business_tips"]
@@ -72,6 +72,5 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     greatest id counts.  One aggregation, reduced before the shuffle.
     """
     reviews = load(spark, data_dir, "reviews", ["review_id", "user_id", "business_id", "stars", "date"])
-    latest = F.max(F.struct("date", "review_id", "stars")).alias("latest")
-    return reviews.groupBy("user_id", "business_id").agg(latest, F.count("*").alias("reviews")).select(
-        "user_id", "business_id", "latest.review_id", "latest.stars", "latest.date", "reviews")
+    return latest_per_key(reviews, ["user_id", "business_id"], ["date", "review_id"], "reviews").select(
+        "user_id", "business_id", "review_id", "stars", "date", "reviews")

@@ -85,20 +85,24 @@ def collapse_copies_wide(df: DataFrame, key: str) -> DataFrame:
     return single.unionByName(copies)
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
-    """One row per key: the one with the greatest ``order_by`` value.
-
-    Without ``order_by`` the greatest whole row wins, so the choice never
-    depends on delivery order.  One aggregation with partial reduction per
-    task; for delivered copies, which are identical, ``collapse_copies`` is
-    the cheaper equivalent.
+def latest_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str] | None = None,
+                   count_column: str | None = None) -> DataFrame:
+    """One row per key: the one with the greatest ``order_by`` value or values.
+
+    Without ``order_by`` the greatest whole row wins, so the choice never depends on delivery
+    order; nor does it where ``order_by`` has no ties.  ``count_column`` adds how many rows the key had.
+    One aggregation with partial reduction per task; for delivered copies, which are
+    identical, ``collapse_copies`` is the cheaper equivalent.
     """
-    others = [c for c in df.columns if c != key]
+    keys, order = ([c] if isinstance(c, str) else list(c or []) for c in (key, order_by))
+    others = [c for c in df.columns if c not in keys]
     if not others:
-        return df.select(key).distinct()
-    row = F.struct(*[F.col(c) for c in others])
-    pick = F.max_by(row, F.col(order_by)) if order_by else F.max(row)
-    return df.groupBy(key).agg(pick.alias("__row")).select(key, "__row.*")
+        return df.select(*keys).distinct()
+    row = F.struct(*others)
+    pick = F.max_by(row, F.struct(*order)) if order else F.max(row)
+    counted = [F.count("*").alias(count_column)] if count_column else []
+    latest = df.groupBy(*keys).agg(pick.alias("__row"), *counted)
+    return latest.select(*keys, "__row.*", *([count_column] if counted else []))
 
 
 def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,

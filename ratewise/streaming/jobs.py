@@ -134,14 +134,14 @@ def pair_scoring_stream(spark: SparkSession, data_dir: str, pairs: DataFrame, mo
     from ratewise.models.mlp import MLPModel
     from ratewise.operators.scaling import Ranges
     from ratewise.plans.features import PAIR_FEATURES, attach_pair_features, scaled_dimensions
-    from ratewise.sources.text import parse_pair_lines
+    from ratewise.sources.text import pair_lines, parse_pair_lines
 
     model = MLPModel.load(spark, f"{model_path}/network")
     stats = json.loads(spark.read.parquet(f"{model_path}/scaling").first()["stats"])
     ranges = {k: Ranges.from_dict(v) for k, v in stats.items()}
     sd = scaled_dimensions(spark, data_dir, materialize=True, fitted=ranges)
     lines = parse_pair_lines(pairs).where(F.col("split") == "val")
-    rows = attach_pair_features(lines, sd, streaming=True)
+    rows = attach_pair_features(lines, sd, count_on=pair_lines(spark, data_dir))
     scored = model.transform(rows.select("user_id", "business_id", *PAIR_FEATURES))
     return scored.select("user_id", "business_id", "prediction")
 
