@@ -48,7 +48,8 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     listed = F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("place"), F.length(p["gap"]).alias("gap"),
         F.length(p["match"]).alias("size"), p["value"].alias("value")))
-    return F.when(text.rlike(pattern), listed).otherwise(F.filter(listed, lambda p: F.lit(False)))
+    none = F.array().cast("array<struct<kind:int,place:int,gap:int,size:int,value:string>>")
+    return F.when(text.rlike(pattern), listed).otherwise(none)
 
 
 def located(found: DataFrame) -> DataFrame:
