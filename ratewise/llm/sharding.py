@@ -173,14 +173,21 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
-    """Write ``docs`` under ``path``, a folder ``shard=N`` for each shard."""
+    """Write ``docs`` under ``path``, a folder ``shard=N`` for each shard.
+
+    If the table has a column of that name, the folders take the next free one of
+    ``shard_``, ``shard__`` and so on.
+    """
+    folder = "shard"
+    while folder in {c.lower() for c in docs.columns}:
+        folder += "_"
     keyed = docs.select(order_key().alias("key"),
                         (F.octet_length(whole_text()) + 1).cast("long").alias("size"))
     groups = checkpointed(keyed.groupBy("key").agg(F.sum("size").alias("size")), "shard-groups")
     place = shard_of(groups, shards)
     columns = [F.col(f"row.{c}").alias(c) for c in docs.columns]
     rows = docs.select(F.struct(*docs.columns).alias("row"), order_key().alias("key"))
-    rows.select(*columns, place.alias("shard")).write.partitionBy("shard").parquet(path)
+    rows.select(*columns, place.alias(folder)).write.partitionBy(folder).parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
