@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import format_double
 from ratewise.models.evaluation import compare_models, rmse
 from ratewise.models.gbt import array_features, fit_gbt, predict_gbt
-from ratewise.models.mlp import MLPModel, MLPRegressor
+from ratewise.models.latent_factors import fit_latent_factors
+from ratewise.models.mlp import MLPModel, MLPRegressor, network_from_units
 from ratewise.operators.joins import lookup_join
 from ratewise.plans.features import (PAIR_FEATURES, TWO_BUSINESS_FEATURES, ScaledDimensions,
                                      attach_pair_features, scaled_dimensions)
 from ratewise.session import checkpointed
+from ratewise.sources.tables import checked, read_table
 from ratewise.sources.text import pair_lines
 
 SEED = 42
@@ -235,3 +237,23 @@ def score_pairs_with_saved_model(spark: SparkSession, data_dir: str, model_path:
     rows = attach_pair_features(pair_lines(spark, data_dir), sd)
     scored = model.transform(rows.select("user_id", "business_id", "split", *PAIR_FEATURES))
     return scored.select("user_id", "business_id", "split", "prediction")
+
+
+def score_pairs_with_stored_network(spark: SparkSession, data_dir: str, network: int | None = None) -> DataFrame:
+    """Score every pair line with a network of the ``network_weights`` table, by default the newest."""
+    units = read_table(spark, data_dir, "network_weights")
+    if network is None:
+        network = units.agg(F.max("network")).first()[0]
+    model = network_from_units(checked(units.where(F.col("network") == network), "network_weights"),
+                               list(PAIR_FEATURES))
+    rows = attach_pair_features(pair_lines(spark, data_dir), scaled_dimensions(spark, data_dir))
+    return model.transform(rows.select("user_id", "business_id", "split", *PAIR_FEATURES)).select(
+        "user_id", "business_id", "split", "prediction")
+
+
+def predict_ratings_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent factors learned from the training lines alone, for every validation line."""
+    lines = pair_lines(spark, data_dir).withColumnRenamed("business_id", "item")
+    train = checkpointed(lines.where(F.col("split") == "train").select("user_id", "item", "stars"), "ratings")
+    val = lines.where(F.col("split") == "val").select("user_id", "item")
+    return fit_latent_factors(train, SEED).transform(val).withColumnRenamed("item", "business_id")

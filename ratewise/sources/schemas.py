@@ -98,6 +98,16 @@ FILE_LINES = T.StructType([
     T.StructField("value", _S),
 ])
 
+# Saved dense networks, one row per unit with a weight for each of its inputs.
+NETWORK_WEIGHTS = T.StructType([
+    T.StructField("unit_id", _L),
+    T.StructField("network", _L),
+    T.StructField("layer", T.IntegerType()),
+    T.StructField("unit", T.IntegerType()),
+    T.StructField("bias", _D),
+    T.StructField("weights", T.ArrayType(_D)),
+])
+
 TABLES: dict[str, T.StructType] = {
     "businesses": BUSINESSES,
     "reviewers": REVIEWERS,
@@ -108,6 +118,7 @@ TABLES: dict[str, T.StructType] = {
     "rating_pairs": RATING_PAIRS,
     "matrix_lines": MATRIX_LINES,
     "file_lines": FILE_LINES,
+    "network_weights": NETWORK_WEIGHTS,
 }
 
 # Fields without which a record cannot be used; a NULL fails the job.
@@ -122,6 +133,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "rating_pairs": ("user_id", "business_id", "stars", "split"),
     "matrix_lines": ("source", "line_no", "value"),
     "file_lines": ("file", "line_no", "value"),
+    "network_weights": ("network", "layer", "unit", "bias", "weights"),
 }
 
 # The key that identifies a record; rows equal in it are delivered copies.
