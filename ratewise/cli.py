@@ -12,7 +12,7 @@ import argparse
 
 from ratewise.session import build_session
 
-METHODS = ("network", "business_network", "boosted_trees", "item_cf")
+METHODS = ("network", "business_network", "boosted_trees", "item_cf", "hybrid")
 
 
 def predictions(spark, input_dir: str, validation: str | None, method: str):
@@ -26,6 +26,9 @@ def predictions(spark, input_dir: str, validation: str | None, method: str):
         return predict._output(predict.mlp_scores(rows, epochs=2))
     if method == "boosted_trees":
         return predict._output(predict.gbt_scores(predict.ten_feature_rows(spark, input_dir, val)))
+    if method == "hybrid":
+        from ratewise.plans.hybrid import hybrid_scores
+        return predict._output(hybrid_scores(predict.ten_feature_rows(spark, input_dir, val)))
     if method == "item_cf":
         from ratewise.models import item_cf
         from ratewise.plans.item_cf import training_ratings

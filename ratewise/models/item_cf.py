@@ -122,7 +122,10 @@ def top_neighbours(sims: DataFrame, k: int = DEFAULT_NEIGHBOURS) -> DataFrame:
 
 def predict(ratings: DataFrame, sims: DataFrame, pairs: DataFrame, k: int = DEFAULT_NEIGHBOURS,
             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Predictions for the distinct (user_id, item) of ``pairs``: user_id, item, prediction."""
+    """Predictions for the distinct (user_id, item) of ``pairs``: user_id, item, prediction, support.
+
+    ``support`` counts the ratings of similar items that a prediction draws on; a fallback has 0.
+    """
     targets = pairs.select("user_id", "item").distinct()
     history = ratings.select("user_id", F.col("item").alias("neighbour"), "r")
     candidates = blocked_pairs_join(targets, history, "user_id", "item", "neighbour", block_rows)
@@ -133,7 +136,7 @@ def predict(ratings: DataFrame, sims: DataFrame, pairs: DataFrame, k: int = DEFA
                    .where(F.col("sim") > 0)
     kept = top_k_per_group(scored, ["user_id", "item"], neighbour_order(), k, "__rank")
     weighted = kept.groupBy("user_id", "item").agg(
-        (F.sum(F.col("sim") * F.col("r")) / F.sum("sim")).alias("cf"))
+        (F.sum(F.col("sim") * F.col("r")) / F.sum("sim")).alias("cf"), F.count("*").alias("support"))
 
     item_mean = ratings.groupBy("item").agg(F.avg("r").alias("item_mean"))
     user_mean = ratings.groupBy("user_id").agg(F.avg("r").alias("user_mean"))
@@ -147,7 +150,8 @@ def predict(ratings: DataFrame, sims: DataFrame, pairs: DataFrame, k: int = DEFA
     out = lookup_join(out, user_mean, "user_id", sizes["users"])
     fallback = F.coalesce(F.col("cf"), F.col("item_mean"), F.col("user_mean"),
                           F.lit(global_mean).cast("double"))
-    return out.select("user_id", "item", fallback.alias("prediction"))
+    return out.select("user_id", "item", fallback.alias("prediction"),
+                      F.coalesce("support", F.lit(0)).cast("int").alias("support"))
 
 
 def recommend(ratings: DataFrame, neighbours: DataFrame, count: int = 10) -> DataFrame:
