@@ -9,8 +9,9 @@ covers goes.
    occur more than once can repeat; the rest takes no further part.
 2. Shards: that text goes to the shard of its smallest anchor hash, where most
    of its copies meet.  A shard is sorted as a suffix array, by doubling the
-   length of the prefixes that are ranked until it is LENGTH; neighbours of
-   equal rank share that many bytes, and all but the first are repeats.
+   length of the prefixes that are ranked until it is LENGTH, where only ties are
+   sorted again; neighbours of equal rank then share that many bytes, and all but
+   the first are repeats.
 3. Merging: where an anchor occurs in other shards too, the strings around it
    that are still the first of their shard are looked up, by binary search,
    among those of the shards before.  Where an anchor has very many such
@@ -136,25 +137,33 @@ def cut_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def equal_strings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their first LENGTH bytes, then place; and where a new string starts.
 
-    The first sort ranks five bytes; each further one joins the ranks of two
-    neighbouring prefixes, with the place in the lowest bits of the sort key.
+    The first sort ranks five bytes.  Each further one joins the ranks of two
+    neighbouring prefixes, with the place in the lowest bits of the sort key, and takes
+    only suffixes that are still tied: one that is alone in its rank has its final spot.
     """
     bits, low = np.uint64(PLACE_BITS), np.uint64((1 << PLACE_BITS) - 1)
-    place = np.arange(len(data), dtype=np.uint64)
+    size = len(data)
+    order, new = np.empty(size, np.int64), np.ones(size, bool)
     wide = np.concatenate([data, np.zeros(5, np.uint8)]).astype(np.uint64)
-    keys = sum(wide[i:i + len(data)] << np.uint64(8 * (4 - i)) for i in range(5))
-    known = 5
+    keys = sum(wide[i:i + size] << np.uint64(8 * (4 - i)) for i in range(5))
+    # A rank is the first spot of its group, counted from 1; 0 stands for the end of the data.
+    rank = np.zeros(size + LENGTH, np.uint64)
+    places, spots, known = np.arange(size), np.arange(size), 5
     while True:
-        keys = np.sort(keys << bits | place)
-        order, prefix = (keys & low).astype(np.int64), keys >> bits
-        new = np.append(True, prefix[1:] != prefix[:-1])
+        keys = np.sort(keys << bits | places.astype(np.uint64))
+        places, prefix = (keys & low).astype(np.int64), keys >> bits
+        first = np.append(True, prefix[1:] != prefix[:-1])[:len(places)]
         if known == LENGTH:
+            order[spots], new[spots] = places, first
             return order, new
-        rank = np.empty(len(data) + LENGTH, np.uint64)
-        rank[len(data):] = 0
-        rank[order] = np.cumsum(new)
+        rank[places] = np.maximum.accumulate(np.where(first, spots, 0)) + 1
+        alone = first & np.append(first[1:], True)[:len(places)]
+        order[spots[alone]] = places[alone]
+        tied = np.zeros(size, bool)
+        tied[places[~alone]] = True
+        places, spots = np.flatnonzero(tied), spots[~alone]
         more = min(known, LENGTH - known)
-        keys = rank[:len(data)] << bits | rank[more:more + len(data)]
+        keys = rank[places] << bits | rank[places + more]
         known += more
 
 
