@@ -92,20 +92,3 @@ def scaled(column: str, ranges: Ranges, source: str | None = None):
     if lo is None:
         return F.lit(None).cast("double")
     return min_max(src, lo, hi)
-
-
-def scale_columns(df: DataFrame, ranges: Ranges, mapping: dict[str, str],
-                  keep: list[str]) -> DataFrame:
-    """Select ``keep`` plus one scaled column per ``{output: feature}`` entry."""
-    return df.select(*keep, *[scaled(feature, ranges).alias(out)
-                              for out, feature in mapping.items()])
-
-
-def ranges_frame(spark, ranges: Ranges, order: list[tuple[str, str]]) -> DataFrame:
-    """The fitted statistics as rows: feature, min, max, spread (doubles)."""
-    rows = []
-    for label, feature in order:
-        lo, hi = ranges.bounds[feature]
-        rows.append((label, None if lo is None else float(lo), None if hi is None else float(hi),
-                     None if lo is None else float(hi) - float(lo)))
-    return spark.createDataFrame(rows, "feature string, min double, max double, spread double")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewise.operators.joins import lookup_join
-from ratewise.sources import schemas
 from ratewise.sources.tables import load, read_table
 from ratewise.sources.text import pair_lines
 
@@ -149,7 +148,3 @@ def pair_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("__reviewed").isNull(), F.lit("no_review"))))
     return lines.select("user_id", "business_id", "split",
                         F.explode(reasons).alias("reason"))
-
-
-def record_key(name: str) -> str | None:
-    return schemas.RECORD_KEY.get(name)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.cli import predictions
 from ratewise.plans import hybrid
+from ratewise.plans.baselines import PREDICTION_HEADER
 from ratewise.plans.item_cf import predict_ratings_item_cf
 from ratewise.plans.predict import ten_feature_rows
+from ratewise.sources.sinks import write_predictions
 from ratewise.sources.text import pair_lines
 from support import sf_dir
 
@@ -64,3 +69,12 @@ def test_validation_stars_change_nothing(spark):
     scored = [{tuple(r) for r in hybrid.hybrid_scores(ten_feature_rows(spark, sf_dir(), some)).collect()}
               for some in (lines, lines.withColumn("stars", F.lit(1.0)))]
     assert scored[0] == scored[1]
+
+
+def test_hybrid_predictions_are_written_as_a_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-hybrid-", dir="/tmp"), "predictions")
+    write_predictions(predictions(spark, sf_dir(), None, "hybrid"), path, single_file=True)
+    with open(path) as file:
+        header, *lines = file.read().splitlines()
+    assert header == PREDICTION_HEADER and len(lines) == pair_lines(spark, sf_dir(), split="val").count()
+    assert all(0 < float(line.split(",")[2]) < 6 for line in lines)
