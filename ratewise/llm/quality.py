@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ GOOD_TEXT_OBJECTIONS = 0.02
 FEATURES = 1024
 # Texts that train the scorer, at most.
 SAMPLE_ROWS = 8192
+# Of these, so many are unpacked at once.
+PORTION_SAMPLE = 1024
 RIDGE = 1.0
 STEPS = 8
 
@@ -116,14 +118,23 @@ def features(text: bytes) -> np.ndarray:
     return vector.astype(np.float32)
 
 
-def fit_scorer(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights, the constant last, of a ridge logistic regression on probabilities."""
-    x = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)]).astype(float)
-    weights = np.zeros(x.shape[1])
+def fit_scorer(packed: list[bytes], good: np.ndarray) -> np.ndarray:
+    """Weights, the constant last, of a ridge logistic regression on probabilities.
+
+    ``packed`` holds compressed features.  Each step adds them up portion by portion, so the
+    sample is never held unpacked as a whole.
+    """
+    weights = np.zeros(FEATURES + 1)
     for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (good - p) - RIDGE * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + RIDGE * np.eye(len(weights))
+        slope, curve = -RIDGE * weights, RIDGE * np.eye(len(weights))
+        for start in range(0, len(packed), PORTION_SAMPLE):
+            portion = packed[start:start + PORTION_SAMPLE]
+            x = np.ones((len(portion), len(weights)))
+            for row, vector in zip(x, portion):
+                row[:-1] = np.frombuffer(decompress(vector), np.float32)
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (good[start:start + PORTION_SAMPLE] - p)
+            curve += (x * (p * (1 - p))[:, None]).T @ x
         weights += np.linalg.solve(curve, slope)
     return weights
 
@@ -142,7 +153,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts = _texts(batch)
         yield pa.record_batch([pa.array([vote_pattern(t) for t in texts], pa.int64()),
-                               pa.array([features(t).tobytes() for t in texts], pa.binary())],
+                               pa.array([compress(features(t).tobytes(), 1) for t in texts], pa.binary())],
                               ["pattern", "features"])
 
 
@@ -169,8 +180,8 @@ def train(docs: DataFrame) -> np.ndarray:
         _sampled, "pattern long, features binary").limit(SAMPLE_ROWS).collect()
     if not sample:
         return np.zeros(FEATURES + 1)
-    vectors = np.stack([np.frombuffer(r["features"], np.float32) for r in sample])
-    return fit_scorer(vectors, np.array([good.get(r["pattern"], 0.5) for r in sample]))
+    return fit_scorer([r["features"] for r in sample],
+                      np.array([good.get(r["pattern"], 0.5) for r in sample]))
 
 
 def score_quality(docs: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from ratewise.llm.quality import document_quality, score_quality
+from ratewise.llm.quality import FEATURES, SAMPLE_ROWS, document_quality, score_quality, train
 
 
 def test_held_out_accuracy(spark):
@@ -38,3 +40,18 @@ def test_clean_texts_in_other_scripts_are_kept(spark):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     right = labels.where((labels.quality == 1) == labels.doc_id.isin(kept)).count()
     assert right / labels.count() > 0.95
+
+
+def test_training_holds_the_sample_packed(spark):
+    """A full sample of made-up texts, unpacked as a whole, would take over 60 MB for each copy."""
+    docs = spark.range(SAMPLE_ROWS).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws(" ", *[F.left(F.md5(F.concat_ws(" ", "id", F.lit(i))), F.lit(6)) for i in range(40)]).alias("text"))
+    tracemalloc.start()
+    try:
+        weights = train(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(weights) == FEATURES + 1 and weights.any()
+    assert peak < 90e6
